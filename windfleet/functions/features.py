@@ -58,3 +58,29 @@ def feature_array(profile_cols: list[str] | None = None) -> Column:
 
 
 __all__ = ["SERVING", "TRAINING", "PROFILES", "DERIVED", "derived_feature_columns", "add_features", "feature_array"]
+
+
+def _sql_div(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 THEN NULL ELSE ({num}) / ({den}) END"
+
+
+# Reference SQL (DuckDB) for the two feature profiles, over telemetry and labelled_readings.
+FEATURES_SERVING_SQL = f"""
+SELECT seq, Turbine_ID, "timestamp",
+  Gearbox_Oil_Temp_C - Generator_Bearing_Temp_C AS Thermal_Imbalance,
+  {_sql_div("Power_Output_kW", "Rotor_Speed_RPM + 1e-5")} AS Power_Efficiency,
+  Gearbox_Oil_Temp_C - Ambient_Temp_C AS Thermal_Stress,
+  {_sql_div("Vibration_Level_mmps", "Rotor_Speed_RPM + 1e-5")} AS Vibration_per_RPM,
+  Ambient_Temp_C * (Humidity_pct / 1e2) AS Heat_Humidity_Index
+FROM telemetry
+"""
+
+FEATURES_TRAINING_SQL = f"""
+SELECT row_seq, split, Turbine_ID,
+  Gearbox_Oil_Temp_C - Generator_Bearing_Temp_C AS Thermal_Imbalance,
+  {_sql_div("Power_Output_kW", "Rotor_Speed_RPM + 1e-3")} AS Power_Efficiency,
+  Gearbox_Oil_Temp_C + Generator_Bearing_Temp_C AS Thermal_Stress,
+  {_sql_div("Vibration_Level_mmps", "Rotor_Speed_RPM + 1e-3")} AS Vibration_per_RPM,
+  (Gearbox_Oil_Temp_C * Humidity_pct) / 1e2 AS Heat_Humidity_Index
+FROM labelled_readings
+"""

@@ -98,3 +98,17 @@ def payload_type(history: DataFrame, features: list[str]) -> str:
     parts = [f"feature_timestamp:{types[EVENT_TIME]}", f"created_timestamp:{types[CREATED_TIME]}"]
     parts += [f"{f}:{types[f]}" for f in features]
     return "struct<" + ",".join(parts) + ">"
+
+
+# Reference SQL (DuckDB): the newest history row at or before each request, within the TTL.
+POINT_IN_TIME_JOIN_SQL = """
+SELECT r.request_id, r.Turbine_ID, r.requested_at, m."timestamp" AS feature_timestamp, m.created_timestamp,
+  m.Rotor_Speed_RPM, m.Wind_Speed_mps, m.Power_Output_kW, m.Gearbox_Oil_Temp_C, m.Generator_Bearing_Temp_C,
+  m.Vibration_Level_mmps, m.Ambient_Temp_C, m.Humidity_pct, m.Thermal_Imbalance, m.Power_Efficiency,
+  m.Thermal_Stress, m.Vibration_per_RPM, m.Heat_Humidity_Index
+FROM entity_requests r LEFT JOIN LATERAL (
+  SELECT * FROM feature_history h
+  WHERE h.Turbine_ID = r.Turbine_ID AND h."timestamp" <= r.requested_at
+    AND h."timestamp" >= r.requested_at - INTERVAL 730 DAY
+  ORDER BY h."timestamp" DESC, h.created_timestamp DESC LIMIT 1) m ON true
+"""

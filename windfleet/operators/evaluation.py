@@ -139,3 +139,71 @@ def classification_report(cm: DataFrame, classes: int = NUM_CLASSES) -> DataFram
         ).alias("_s")
     ).select("_s.*")
     return per_class.unionByName(summary).orderBy("_order").drop("_order")
+
+
+# Reference SQL (DuckDB, tables as views by name).
+LABEL_DISTRIBUTION_SQL = """
+SELECT CAST(Maintenance_Label AS INTEGER) AS label,
+  CASE Maintenance_Label WHEN 0 THEN 'Normal (Healthy)' WHEN 1 THEN 'Maintenance Suggested'
+       WHEN 2 THEN 'Immediate Maintenance Required' ELSE 'Unknown' END AS label_name,
+  count(*) AS row_count,
+  1e2 * count(*) / sum(count(*)) OVER () AS pct
+FROM labelled_readings WHERE split = 'train' GROUP BY Maintenance_Label ORDER BY label
+"""
+
+BALANCED_WEIGHTS_SQL = """
+WITH t AS (SELECT * FROM labelled_readings WHERE split = 'train'),
+c AS (SELECT Maintenance_Label, count(*) AS nc FROM t GROUP BY 1),
+k AS (SELECT sum(nc) AS n, count(*) AS k FROM c)
+SELECT t.row_seq, t.Maintenance_Label, CAST(k.n AS DOUBLE) / (k.k * c.nc) AS weight
+FROM t JOIN c USING (Maintenance_Label) CROSS JOIN k
+"""
+
+PREDICT_LABEL_SQL = """
+WITH s AS (
+  SELECT row_seq, Maintenance_Label AS label,
+    (Gearbox_Oil_Temp_C - 5e1) / 151e0 AS ps, (Vibration_Level_mmps - 5e-1) / 19.7e0 AS pu
+  FROM labelled_readings WHERE split = 'test'),
+t AS (SELECT row_seq, label, (1e0 - ps) - pu AS a, 2e0 * ps AS b, 3e0 * pu AS c FROM s)
+SELECT row_seq, CAST(label AS INTEGER) AS label,
+  CAST(CASE WHEN a IS NULL OR b IS NULL OR c IS NULL THEN NULL
+       WHEN a >= b AND a >= c THEN 0 WHEN b >= c THEN 1 ELSE 2 END AS INTEGER) AS predicted_label
+FROM t
+"""
+
+ACCURACY_SQL = f"""
+SELECT 1e2 * sum(CASE WHEN predicted_label = label THEN 1 ELSE 0 END) / count(*) AS accuracy_pct,
+       count(*) AS row_count
+FROM ({PREDICT_LABEL_SQL}) WHERE predicted_label IS NOT NULL
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH p AS (SELECT * FROM ({PREDICT_LABEL_SQL}) WHERE predicted_label IS NOT NULL),
+g AS (SELECT CAST(t AS INTEGER) AS true_label, CAST(q AS INTEGER) AS predicted_label
+      FROM range(3) a(t), range(3) b(q))
+SELECT g.true_label, g.predicted_label,
+  (SELECT count(*) FROM p WHERE p.label = g.true_label AND p.predicted_label = g.predicted_label) AS count
+FROM g ORDER BY 1, 2
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH cm AS ({CONFUSION_MATRIX_SQL}),
+per AS (
+  SELECT c,
+    (SELECT sum(count) FROM cm WHERE true_label = c) AS support,
+    (SELECT sum(count) FROM cm WHERE predicted_label = c) AS predicted,
+    (SELECT sum(count) FROM cm WHERE true_label = c AND predicted_label = c) AS tp
+  FROM range(3) r(c)),
+m AS (
+  SELECT c, support, tp,
+    CASE WHEN predicted = 0 THEN 0e0 ELSE CAST(tp AS DOUBLE) / predicted END AS precision,
+    CASE WHEN support = 0 THEN 0e0 ELSE CAST(tp AS DOUBLE) / support END AS recall
+  FROM per),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0e0 ELSE 2e0 * precision * recall / (precision + recall) END AS f1 FROM m)
+SELECT 'Label ' || c || ' (' || CASE c WHEN 0 THEN 'Normal (Healthy)' WHEN 1 THEN 'Maintenance Suggested'
+       ELSE 'Immediate Maintenance Required' END || ')' AS row_name, precision, recall, f1, support FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CAST(sum(tp) AS DOUBLE) / sum(support), sum(support) FROM f
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM f
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), sum(support) FROM f
+"""

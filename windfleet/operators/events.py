@@ -160,3 +160,19 @@ def encode_events(
     )
     texts = python_float_texts(typed, SENSORS)
     return texts.select(position_col, EVENT_TIME, KEY, *[F.coalesce(F.col(s), F.lit("nan")).alias(s) for s in SENSORS])
+
+
+# Reference SQL (DuckDB, tables as views by name).
+_SENSOR_SQL = ", ".join(SENSORS)
+SELECT_SENSORS_SQL = f"SELECT row_seq, Turbine_ID, {_SENSOR_SQL} FROM labelled_readings WHERE split = 'test'"
+
+FILTER_ENTITIES_SQL = f"SELECT row_seq, Turbine_ID, {_SENSOR_SQL} FROM labelled_readings WHERE split = 'test' AND Turbine_ID IN (1, 2)"
+
+INTERLEAVE_ENTITIES_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY Turbine_ID ORDER BY row_seq) AS round
+  FROM labelled_readings WHERE split = 'test' AND Turbine_ID IN (1, 2))
+SELECT row_number() OVER (ORDER BY round, CASE Turbine_ID WHEN 1 THEN 0 ELSE 1 END) AS position, round,
+  row_seq, Turbine_ID, {_SENSOR_SQL}
+FROM r
+"""

@@ -55,3 +55,26 @@ def latest_row_per_entity(telemetry: DataFrame) -> DataFrame:
     others = [c for c in rows.columns if c != KEY]
     best = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(F.col(EVENT_TIME), F.col("seq")))
     return rows.groupBy(KEY).agg(best.alias("r")).select(KEY, *[F.col(f"r.{c}").alias(c) for c in others])
+
+
+# Reference SQL (DuckDB, tables as views by name).
+_SENSOR_LIST = ["Rotor_Speed_RPM", "Wind_Speed_mps", "Power_Output_kW", "Gearbox_Oil_Temp_C",
+                "Generator_Bearing_Temp_C", "Vibration_Level_mmps", "Ambient_Temp_C", "Humidity_pct"]
+
+LATEST_PER_ENTITY_SQL = (
+    "SELECT Turbine_ID, max(\"timestamp\") AS \"timestamp\", arg_max(seq, (\"timestamp\", seq)) AS seq, "
+    + ", ".join(f"arg_max({c}, (\"timestamp\", seq)) FILTER (WHERE {c} IS NOT NULL AND NOT (lower(CAST({c} AS VARCHAR)) LIKE '%nan%')) AS {c}" for c in _SENSOR_LIST)
+    + " FROM telemetry WHERE Turbine_ID IS NOT NULL AND \"timestamp\" IS NOT NULL GROUP BY Turbine_ID"
+)
+
+LATEST_ROW_PER_ENTITY_SQL = (
+    "SELECT Turbine_ID, arg_max(seq, (\"timestamp\", seq)) AS seq, max(\"timestamp\") AS \"timestamp\", "
+    + ", ".join(f"arg_max_null({c}, (\"timestamp\", seq)) AS {c}" for c in _SENSOR_LIST)
+    + " FROM telemetry WHERE Turbine_ID IS NOT NULL AND \"timestamp\" IS NOT NULL GROUP BY Turbine_ID"
+)
+
+LATEST_PER_ENTITY_ARRIVAL_SQL = (
+    "SELECT Turbine_ID, max(seq) AS last_seq, arg_max_null(\"timestamp\", seq) AS \"timestamp\", "
+    + ", ".join(f"arg_max({c}, seq) FILTER (WHERE {c} IS NOT NULL AND NOT (lower(CAST({c} AS VARCHAR)) LIKE '%nan%')) AS {c}" for c in _SENSOR_LIST)
+    + " FROM telemetry WHERE Turbine_ID IS NOT NULL GROUP BY Turbine_ID"
+)

@@ -185,3 +185,65 @@ def store_profile(history: DataFrame) -> DataFrame:
         "turbine_ids",
         "row_count",
     )
+
+
+# Reference SQL (DuckDB, tables as views by name; session time zone UTC).
+_F13 = ", ".join(FEATURES)
+ONLINE_STATE_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY Turbine_ID ORDER BY "timestamp" DESC, created_timestamp DESC) AS rn
+  FROM feature_history WHERE Turbine_ID IS NOT NULL) WHERE rn = 1
+"""
+
+ONLINE_LOOKUP_SQL = f"""
+SELECT r.request_id, r.Turbine_ID, o."timestamp" AS feature_timestamp, {", ".join("o." + f for f in FEATURES)}
+FROM entity_requests r LEFT JOIN ({ONLINE_STATE_SQL}) o ON r.Turbine_ID = o.Turbine_ID
+"""
+
+MISSING_ENTITIES_SQL = f"""
+SELECT r.request_id, r.Turbine_ID FROM entity_requests r
+WHERE NOT EXISTS (SELECT 1 FROM ({ONLINE_STATE_SQL}) o
+                  WHERE o.Turbine_ID = r.Turbine_ID AND o.Rotor_Speed_RPM IS NOT NULL)
+"""
+
+ONLINE_EXPIRY_SQL = f"""
+SELECT Turbine_ID, "timestamp", created_timestamp, {_F13} FROM ({ONLINE_STATE_SQL})
+WHERE created_timestamp > TIMESTAMPTZ '2024-05-22 12:00:00+00' - INTERVAL 30 DAY
+"""
+
+MATERIALIZE_SQL = f"""
+SELECT Turbine_ID, "timestamp", created_timestamp, {_F13} FROM (
+  SELECT *, row_number() OVER (PARTITION BY Turbine_ID ORDER BY "timestamp" DESC, created_timestamp DESC) AS rn
+  FROM feature_history
+  WHERE "timestamp" >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND "timestamp" <= TIMESTAMPTZ '2024-03-01 00:00:00+00')
+WHERE rn = 1
+"""
+
+STORE_PROFILE_SQL = """
+SELECT min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+  count(DISTINCT Turbine_ID) AS turbines, list_sort(list(DISTINCT Turbine_ID)) AS turbine_ids, count(*) AS row_count
+FROM feature_history
+"""
+
+ASSIGN_TIMESTAMPS_SQL = """
+SELECT row_seq, Turbine_ID,
+  TIMESTAMPTZ '2024-01-01 00:00:00+00' + (row_number() OVER (PARTITION BY Turbine_ID ORDER BY row_seq) - 1) * INTERVAL 1 HOUR
+    AS "timestamp",
+  TIMESTAMPTZ '2024-06-01 00:00:00+00' AS created_timestamp
+FROM labelled_readings WHERE split = 'test'
+"""
+
+OFFLINE_FEATURES_SQL = """
+SELECT Turbine_ID,
+  TIMESTAMPTZ '2024-01-01 00:00:00+00' + (row_number() OVER (PARTITION BY Turbine_ID ORDER BY row_seq) - 1) * INTERVAL 1 HOUR
+    AS "timestamp",
+  TIMESTAMPTZ '2024-06-01 00:00:00+00' AS created_timestamp,
+  Rotor_Speed_RPM, Wind_Speed_mps, Power_Output_kW, Gearbox_Oil_Temp_C, Generator_Bearing_Temp_C,
+  Vibration_Level_mmps, Ambient_Temp_C, Humidity_pct,
+  Gearbox_Oil_Temp_C - Generator_Bearing_Temp_C AS Thermal_Imbalance,
+  CASE WHEN Rotor_Speed_RPM + 1e-5 = 0 THEN NULL ELSE Power_Output_kW / (Rotor_Speed_RPM + 1e-5) END AS Power_Efficiency,
+  Gearbox_Oil_Temp_C - Ambient_Temp_C AS Thermal_Stress,
+  CASE WHEN Rotor_Speed_RPM + 1e-5 = 0 THEN NULL ELSE Vibration_Level_mmps / (Rotor_Speed_RPM + 1e-5) END AS Vibration_per_RPM,
+  Ambient_Temp_C * (Humidity_pct / 1e2) AS Heat_Humidity_Index
+FROM labelled_readings WHERE split = 'test'
+"""
