@@ -29,27 +29,37 @@ def ascii_trim(c: Column) -> Column:
     return F.regexp_replace(c, f"^{_WS}+|{_WS}+$", "")
 
 
-def parse_wire_time(raw: Column) -> Column:
-    """ISO-8601 text with a required zone -> UTC wall-clock TIMESTAMP_NTZ, truncated to µs; else null."""
-    s = ascii_trim(raw)
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(s, _TIME_RE, i)
+def _time_from_trimmed(s: Column) -> Column:
+    """Trimmed ISO-8601 text -> UTC TIMESTAMP_NTZ (µs), or null when malformed or invalid.
 
+    One regular-expression test checks the shape; the fields then sit at fixed offsets
+    (date 1-10, time 12-19, zone at the end), so they are sliced, not matched again.
+    """
     shaped = s.rlike(_TIME_RE)
-    year, month, day = g(1).try_cast("int"), g(2).try_cast("int"), g(3).try_cast("int")
-    hour, minute, second = g(4).try_cast("int"), g(5).try_cast("int"), g(6).try_cast("int")
-    micros = F.rpad(F.substring(g(8), 1, 6), 6, "0").try_cast("int")
-    zone_sign = F.when(g(10) == "-", F.lit(-1)).otherwise(F.lit(1))
-    zone_h, zone_m = g(11).try_cast("int"), g(12).try_cast("int")
-    zone_ok = (g(9) == "Z") | ((zone_h <= 23) & (zone_m <= 59))
+    n = F.length(s)
+    zulu = s.endswith("Z")
+    zone_len = F.when(zulu, F.lit(1)).otherwise(F.lit(6))
+    frac = F.substring(s, 21, 9).substr(F.lit(1), n - 20 - zone_len)
+    zone = s.substr(n - 5, F.lit(6))
+    year, month, day = (F.substring(s, 1, 4).try_cast("int"), F.substring(s, 6, 2).try_cast("int"),
+                        F.substring(s, 9, 2).try_cast("int"))
+    hour, minute, second = (F.substring(s, 12, 2).try_cast("int"), F.substring(s, 15, 2).try_cast("int"),
+                            F.substring(s, 18, 2).try_cast("int"))
+    micros = F.rpad(F.substring(frac, 1, 6), 6, "0").try_cast("int")
+    zone_h, zone_m = zone.substr(2, 2).try_cast("int"), zone.substr(5, 2).try_cast("int")
+    zone_sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    zone_ok = zulu | ((zone_h <= 23) & (zone_m <= 59))
     fields_ok = (year >= 1) & (hour <= 23) & (minute <= 59) & (second <= 59) & zone_ok
-    local = F.try_make_timestamp_ntz(
-        year, month, day, hour, minute, (second + micros / F.lit(1_000_000)).cast("decimal(16,6)")
-    )
-    offset_min = F.when(g(9) == "Z", F.lit(0)).otherwise(zone_sign * (zone_h * 60 + zone_m))
+    seconds = second.cast("decimal(16,6)") + micros.cast("decimal(16,6)") / F.lit(1_000_000)
+    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
+    offset_min = F.when(zulu, F.lit(0)).otherwise(zone_sign * (zone_h * 60 + zone_m))
     utc = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_min, F.lit(0))
-    return F.when(shaped & fields_ok & local.isNotNull(), utc)
+    return F.when(shaped & fields_ok, utc)
+
+
+def parse_wire_time(raw: Column) -> Column:
+    """ISO-8601 text with a required zone -> UTC wall-clock TIMESTAMP_NTZ, truncated to µs; else null."""
+    return _time_from_trimmed(ascii_trim(raw))
 
 
 def parse_wire_key(raw: Column) -> Column:
@@ -69,20 +79,57 @@ def parse_wire_sensor(raw: Column) -> Column:
     return F.when(s.rlike(_NUMBER_RE), s.cast("double"))
 
 
-def _field_failures() -> dict[str, Column]:
-    fails = {
-        EVENT_TIME: parse_wire_time(F.col(EVENT_TIME)).isNull(),
-        KEY: parse_wire_key(F.col(KEY)).isNull(),
-    }
-    for s in SENSORS:
-        raw = F.col(s)
-        fails[s] = ~wire_sensor_is_missing(raw) & ~ascii_trim(raw).rlike(_NUMBER_RE)
-    return fails
+def _parsed(wire: DataFrame, keep: list[str]) -> DataFrame:
+    """Each wire field trimmed and parsed once: typed value plus a failure flag per field.
 
+    Staged over projections so every regular expression runs once per field.
+    """
+    trimmed = wire.select(*keep, *[ascii_trim(F.col(f)).alias(f"_s_{i}") for i, f in enumerate(WIRE_FIELDS)])
+    typed = []
+    fails = []
+    nbad = F.lit(0)
+    for i, f in enumerate(WIRE_FIELDS):
+        s = F.col(f"_s_{i}")
+        if f == EVENT_TIME:
+            v = _time_from_trimmed(s)
+            bad = v.isNull()
+        elif f == KEY:
+            v = F.when(s.rlike(_KEY_RE), s.try_cast("bigint"))
+            bad = v.isNull()
+        else:
+            numeric = s.rlike(_NUMBER_RE)
+            v = F.when(numeric, s.cast("double"))
+            missing = s.isNull() | (s == "") | (F.lower(s) == "nan")
+            bad = ~missing & ~numeric
+        typed.append(v.alias(f))
+        fails.append(F.when(bad, F.lit(f)))
+        nbad = nbad + bad.cast("int")
+    # Plain (non-lambda) expressions, so the whole decode stays inside generated code.
+    names = F.concat_ws(",", *fails)
+    return trimmed.select(*keep, *typed, nbad.alias("_nbad"), names.alias("_bad_names"))
+
+
+def parse_wire(wire: DataFrame) -> DataFrame:
+    """Every wire row parsed once: typed fields, failure count and failing names, raw JSON.
+
+    ``decoded_rows`` and ``rejected_rows`` split its result; a job that needs both
+    (stream ingestion) persists it so the messages are parsed only once.
+    """
+    require_columns(wire.columns, ["event_id", "received_at"] + WIRE_FIELDS, "wire events")
+    raw = F.to_json(F.struct(*[F.col(f) for f in WIRE_FIELDS]), {"ignoreNullFields": "false"})
+    staged = wire.select("event_id", "received_at", raw.alias("raw"), *WIRE_FIELDS)
+    return _parsed(staged, ["event_id", "received_at", "raw"])
+
+
+def decoded_rows(parsed: DataFrame, strict: bool = False) -> DataFrame:
+    """The typed telemetry rows of a parsed wire batch whose fields all decode."""
+    return _keep_decoded(parsed, strict)
 
-def _bad_fields() -> Column:
-    fails = _field_failures()
-    return F.filter(F.array(*[F.when(fails[f], F.lit(f)) for f in WIRE_FIELDS]), lambda x: x.isNotNull())
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """The rejects of a parsed wire batch: event_id, received_at, bad_fields, raw."""
+    bad_fields = F.split(F.col("_bad_names"), ",")
+    return parsed.where(F.col("_nbad") > 0).select("event_id", "received_at", bad_fields.alias("bad_fields"), "raw")
 
 
 def decode_events(wire: DataFrame, strict: bool = False) -> DataFrame:
@@ -92,32 +139,27 @@ def decode_events(wire: DataFrame, strict: bool = False) -> DataFrame:
     ``strict=True`` fails the query on the first row that does not decode.
     """
     require_columns(wire.columns, ["event_id"] + WIRE_FIELDS, "wire events")
-    bad = _bad_fields()
-    staged = wire.select("event_id", *WIRE_FIELDS, bad.alias("_bad"))
+    return _keep_decoded(_parsed(wire, ["event_id"]), strict)
+
+
+def _keep_decoded(staged: DataFrame, strict: bool) -> DataFrame:
     if strict:
         ok = F.when(
-            F.size("_bad") > 0,
-            F.raise_error(F.concat(F.lit("undecodable wire event: fields "), F.array_join("_bad", ", "))),
+            F.col("_nbad") > 0,
+            F.raise_error(F.concat(F.lit("undecodable wire event: fields "), F.col("_bad_names"))),
         ).otherwise(F.lit(True))
     else:
-        ok = F.size("_bad") == 0
-    decoded = staged.where(ok).select(
-        F.col("event_id").alias("seq"),
-        parse_wire_time(F.col(EVENT_TIME)).alias(EVENT_TIME),
-        parse_wire_key(F.col(KEY)).alias(KEY),
-        *[parse_wire_sensor(F.col(s)).alias(s) for s in SENSORS],
-    )
-    return decoded.select(*TELEMETRY_COLUMNS)
+        ok = F.col("_nbad") == 0
+    return staged.where(ok).select(F.col("event_id").alias("seq"), *[F.col(c) for c in TELEMETRY_COLUMNS[1:]])
 
 
 def decode_rejects(wire: DataFrame) -> DataFrame:
     """Wire rows that fail decoding: event_id, received_at, failing field names, raw message JSON."""
-    bad = _bad_fields()
     raw = F.to_json(F.struct(*[F.col(f) for f in WIRE_FIELDS]), {"ignoreNullFields": "false"})
-    return (
-        wire.select("event_id", "received_at", bad.alias("bad_fields"), raw.alias("raw"))
-        .where(F.size("bad_fields") > 0)
-    )
+    staged = wire.select("event_id", "received_at", raw.alias("raw"), *WIRE_FIELDS)
+    checked = _parsed(staged, ["event_id", "received_at", "raw"])
+    bad_fields = F.split(F.col("_bad_names"), ",")
+    return checked.where(F.col("_nbad") > 0).select("event_id", "received_at", bad_fields.alias("bad_fields"), "raw")
 
 
 def select_sensors(readings: DataFrame, id_col: str = "row_seq") -> DataFrame:

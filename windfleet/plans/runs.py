@@ -43,8 +43,8 @@ RUN_TIME = datetime(2024, 6, 1)
 EXPIRY_AS_OF = datetime(2024, 5, 22, 12)
 MATERIALIZE_WINDOW = (datetime(2024, 1, 1), datetime(2024, 3, 1))
 # Micro-batch bound used when these jobs drain a whole landed table.
-STREAM_BATCH = 5000
-STREAM_FILE_ROWS = 1000
+STREAM_BATCH = 20000
+STREAM_FILE_ROWS = 5000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windfleet.operators.events import decode_events, decode_rejects
+from windfleet.operators.events import decoded_rows, parse_wire, rejected_rows
 from windfleet.session import path_exists, touch
 from windfleet.sources.tables import TelemetryTable
 
@@ -58,23 +58,23 @@ class IngestBatch:
             return
         if self.max_batches and self._seen >= self.max_batches:
             raise BatchLimitReached(f"stopping before batch {batch_id}")
-        batch = batch.persist()
+        parsed = parse_wire(batch).persist()
         try:
-            good = decode_events(batch, strict=self.strict)
-            bad = decode_rejects(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            good = decoded_rows(parsed, strict=self.strict)
+            bad = rejected_rows(parsed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             if path_exists(spark, self._marker("pending", batch_id)):
                 good, bad = self._without_landed(spark, good, bad)
             touch(spark, self._marker("pending", batch_id))
             good = good.persist()
             rows = good.count()
-            self.table.append(good)
+            self.table.append(good, rows=rows)
             bad.write.mode("append").parquet(self.rejects_path)
             metrics = spark.createDataFrame([(rows,)], "batch_rows bigint")
             metrics.write.mode("overwrite").parquet(f"{self.state_path}/metrics/batch_id={batch_id}")
             touch(spark, self._marker("committed", batch_id))
             good.unpersist()
         finally:
-            batch.unpersist()
+            parsed.unpersist()
         self._seen += 1
 
     def _without_landed(self, spark: SparkSession, good: DataFrame, bad: DataFrame) -> tuple[DataFrame, DataFrame]:
