@@ -81,3 +81,34 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     hpath, fs = _fs(spark, path)
     fs.setTimes(hpath, int(millis), -1)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers of a local session (once per session).
+
+    Jobs that run Python inside tasks (``mapInPandas``) need the package on executors. On
+    a cluster it is installed with the job's environment; a local session started from
+    another folder gets a zip of the package added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_windfleet_shipped", False):
+        return
+    if not spark.conf.get("spark.master", "").startswith("local"):
+        return
+    import os
+    import zipfile
+
+    import windfleet
+
+    pkg = os.path.dirname(os.path.abspath(windfleet.__file__))
+    base = os.path.dirname(pkg)
+    target = tempfile.mkdtemp(prefix="windfleet-pkg-")
+    zpath = os.path.join(target, "windfleet.zip")
+    with zipfile.ZipFile(zpath, "w") as z:
+        for dirpath, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(zpath)
+    sc._windfleet_shipped = True
