@@ -55,93 +55,50 @@ def format_fixed(x: Column, digits: int) -> Column:
     return F.call_function("format_number", round_half_even(x, digits), F.lit(pattern))
 
 
-def python_float_texts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``df`` with each listed column replaced by the Python-style text of its double value.
+def python_float_text(x: Column) -> Column:
+    """The shortest round-trip text of a double, laid out as Python's ``repr`` does.
 
-    The text is the shortest round-trip decimal of the double, laid out as Python's
-    ``repr``: whole numbers keep ``.0``; exponent form below 1e-4 and from 1e16 with at
+    Whole numbers keep ``.0``; exponent form is used below 1e-4 and from 1e16, with at
     least two exponent digits (``1e-05``, ``2.5e+16``); NaN is ``nan``, infinities
-    ``inf``/``-inf``; null stays null. The digits come from Spark's own double-to-text
-    conversion. The work is staged over a few projections so that each intermediate is
-    computed once per value instead of being inlined into one huge expression.
+    ``inf``/``-inf``; null stays null. The digits are Spark's own double-to-text
+    conversion, which already prints plain decimals between 1e-3 and 1e7 exactly as
+    Python does; outside that range its ``d.dddE<n>`` form is re-laid out.
     """
-    keep = [c for c in df.columns if c not in columns]
-    tmp = {c: f"_t_{i}" for i, c in enumerate(columns)}
-    staged = df.select(*keep, *[F.col(c).cast("double").cast("string").alias(tmp[c]) for c in columns])
-
-    def parse(text: Column) -> Column:
-        mag = F.regexp_replace(text, "^-", "")
-        has_exp = mag.contains("E")
-        mant = F.when(has_exp, F.substring_index(mag, "E", 1)).otherwise(mag)
-        exp10 = F.when(has_exp, F.substring_index(mag, "E", -1).cast("int")).otherwise(F.lit(0))
-        int_part = F.substring_index(mant, ".", 1)
-        frac_part = F.when(mant.contains("."), F.substring_index(mant, ".", -1)).otherwise(F.lit(""))
-        all_digits = F.concat(int_part, frac_part)
-        no_lead = F.regexp_replace(all_digits, "^0+", "")
-        lead = F.length(all_digits) - F.length(no_lead)
-        return F.struct(
-            text.alias("text"),
-            F.regexp_replace(no_lead, "0+$", "").alias("digits"),
-            (exp10 + F.length(int_part) - 1 - lead).alias("sci"),
-        )
-
-    staged = staged.select(*keep, *[parse(F.col(tmp[c])).alias(tmp[c]) for c in columns])
-    staged = staged.select(
-        *keep,
-        *[
-            F.struct(
-                F.col(f"{tmp[c]}.text").alias("text"),
-                _shortest_digits(F.col(f"{tmp[c]}.text"), F.col(f"{tmp[c]}.digits"), F.col(f"{tmp[c]}.sci")).alias("digits"),
-                F.col(f"{tmp[c]}.sci").alias("sci"),
-            ).alias(tmp[c])
-            for c in columns
-        ],
+    text = x.cast("double").cast("string")
+    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    lead = F.regexp_extract(text, pattern, 2)
+    frac = F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", "")
+    exp = F.regexp_extract(text, pattern, 4).try_cast("int")
+    # exp >= 7: plain digits with the point moved right (Python keeps plain form below 1e16).
+    shifted = F.when(
+        F.length(frac) <= exp,
+        F.concat(lead, frac, F.repeat(F.lit("0"), exp - F.length(frac)), F.lit(".0")),
+    ).otherwise(F.concat(lead, F.substring(frac, 1, 1_000).substr(F.lit(1), exp), F.lit("."), _tail(frac, exp + 1)))
+    # exp == -4: plain 0.000ddd.
+    small = F.concat(F.lit("0.000"), lead, frac)
+    mant = F.when(frac == "", lead).otherwise(F.concat(lead, F.lit("."), frac))
+    expo = F.concat(F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0"))
+    scientific = F.concat(mant, F.lit("e"), expo)
+    relaid = F.concat(
+        sign,
+        F.when((exp >= 7) & (exp < 16), shifted).when(exp == -4, small).otherwise(scientific),
     )
-    laid = staged.select(
-        *keep,
-        *[_python_layout(F.col(f"{tmp[c]}.text"), F.col(f"{tmp[c]}.digits"), F.col(f"{tmp[c]}.sci")).alias(c) for c in columns],
+    return (
+        F.when(text.isNull(), F.lit(None).cast("string"))
+        .when(text == "NaN", F.lit("nan"))
+        .when(text == "Infinity", F.lit("inf"))
+        .when(text == "-Infinity", F.lit("-inf"))
+        .when(text.rlike(pattern), relaid)
+        .otherwise(text)
     )
-    return laid.select(*df.columns)
 
 
-def _shortest_digits(text: Column, digits: Column, sci: Column) -> Column:
-    """Drop surplus digits that some JVMs print, keeping the shortest that reads back the same."""
-    x = F.abs(text.cast("double"))
-    fraction = F.concat(F.lit("0."), digits).cast("decimal(38,37)")
-    out = digits
-    for n in (17, 16, 15):
-        cand = F.regexp_replace(F.regexp_replace(F.round(fraction, n).cast("string"), "^0\\.", ""), "0+$", "")
-        back = F.concat(F.lit("0."), cand, F.lit("E"), (sci + 1).cast("string")).cast("double")
-        out = F.when((F.length(digits) > n) & (back == x), cand).otherwise(out)
-    return out
+def python_float_texts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with each listed column replaced by ``python_float_text`` of it."""
+    return df.withColumns({c: python_float_text(F.col(c)) for c in columns})
 
 
 def _tail(s: Column, start: Column) -> Column:
     """``s`` from 1-based position ``start`` to its end."""
     return s.substr(start, F.length(s) - start + 1)
-
-
-def _python_layout(text: Column, digits: Column, sci: Column) -> Column:
-    ndig = F.length(digits)
-    int_len = F.greatest(sci + 1, F.lit(1))
-    int_digits = F.rpad(digits, int_len, "0")
-    frac_digits = F.when(ndig > sci + 1, _tail(digits, sci + 2)).otherwise(F.lit("0"))
-    fixed_big = F.concat(int_digits, F.lit("."), frac_digits)
-    fixed_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -sci - 1), digits)
-    fixed = F.when(sci >= 0, fixed_big).otherwise(fixed_small)
-    mant = F.when(
-        ndig > 1, F.concat(F.substring(digits, 1, 1), F.lit("."), _tail(digits, F.lit(2)))
-    ).otherwise(digits)
-    exp_txt = F.concat(
-        F.when(sci < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(sci).cast("string"), 2, "0")
-    )
-    body = F.when((sci >= -4) & (sci < 16), fixed).otherwise(F.concat(mant, F.lit("e"), exp_txt))
-    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    return (
-        F.when(text.isNull(), F.lit(None).cast("string"))
-        .when(text == "NaN", F.lit("nan"))
-        .when(text == "Infinity", F.lit("inf"))
-        .when(text == "-Infinity", F.lit("-inf"))
-        .when(digits == "", F.concat(sign, F.lit("0.0")))
-        .otherwise(F.concat(sign, body))
-    )
