@@ -26,16 +26,28 @@ from windfleet.operators.events import decoded_rows, parse_wire, rejected_rows
 from windfleet.session import path_exists, touch
 from windfleet.sources.tables import TelemetryTable
 
-DEFAULT_DEDUP_HORIZON = "7 days"
+DEFAULT_DEDUP_HORIZON = 10_000_000
 
 
 class BatchLimitReached(RuntimeError):
     """Raised inside the batch after the requested number of batches, to stop the query."""
 
 
-def deduplicate_messages(stream: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Drop redelivered copies (same event_id); state is kept for ``horizon`` of arrival time."""
-    return stream.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["event_id"])
+def deduplicate_messages(stream: DataFrame, horizon: int = DEFAULT_DEDUP_HORIZON) -> DataFrame:
+    """Drop redelivered copies of a message (same ``event_id``) with bounded state.
+
+    The watermark clock is the stream offset itself (``event_id``, read in increasing
+    order), so the key of a message is forgotten once the stream is ``horizon`` offsets
+    past it. Arrival times are not used: a message can carry an old arrival time and
+    still be new to the stream, and Spark drops input rows behind the watermark.
+    """
+    clock = F.timestamp_micros(F.col("event_id"))
+    return (
+        stream.withColumn("_offset_clock", clock)
+        .withWatermark("_offset_clock", f"{int(horizon)} microseconds")
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .drop("_offset_clock")
+    )
 
 
 @dataclass
@@ -97,7 +109,7 @@ def start_ingest(
     strict: bool = False,
     max_batches: int = 0,
     trigger: dict | None = None,
-    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
+    dedup_horizon: int = DEFAULT_DEDUP_HORIZON,
 ) -> StreamingQuery:
     """Start the ingestion query (table created if missing)."""
     table.create()

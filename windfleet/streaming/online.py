@@ -21,7 +21,7 @@ from windfleet.operators.diagnosis import Scorer, decide_scores, stand_in_scorer
 from windfleet.operators.events import decode_events
 from windfleet.schema import EVENT_TIME, FEATURES, KEY
 from windfleet.session import path_exists
-from windfleet.streaming.ingest import deduplicate_messages
+from windfleet.streaming.ingest import DEFAULT_DEDUP_HORIZON, deduplicate_messages
 
 
 def _present(c: str) -> Column:
@@ -40,7 +40,7 @@ def latest_values(readings: DataFrame, values: list[str] | None = None) -> DataF
     )
 
 
-def decoded_feature_stream(wire_stream: DataFrame, dedup_horizon: str = "7 days") -> DataFrame:
+def decoded_feature_stream(wire_stream: DataFrame, dedup_horizon: int = DEFAULT_DEDUP_HORIZON) -> DataFrame:
     """Deduplicated, decoded messages with the five serving features."""
     return add_features(decode_events(deduplicate_messages(wire_stream, dedup_horizon)), SERVING)
 
@@ -65,7 +65,7 @@ class Changelog:
 
 
 def start_online_upsert(
-    wire_stream: DataFrame, store_root: str, checkpoint: str, trigger: dict | None = None, dedup_horizon: str = "7 days"
+    wire_stream: DataFrame, store_root: str, checkpoint: str, trigger: dict | None = None, dedup_horizon: int = DEFAULT_DEDUP_HORIZON
 ) -> StreamingQuery:
     """Keep one current feature row per turbine in the changelog at ``store_root``."""
     spark = wire_stream.sparkSession
@@ -108,7 +108,7 @@ def start_stream_diagnosis(
     checkpoint: str,
     scorer: Scorer = stand_in_scorer,
     trigger: dict | None = None,
-    dedup_horizon: str = "7 days",
+    dedup_horizon: int = DEFAULT_DEDUP_HORIZON,
 ) -> StreamingQuery:
     """Keep each turbine's diagnosis current; state is the one latest-values row per turbine."""
     spark = wire_stream.sparkSession
