@@ -43,15 +43,22 @@ def feature_importance_table(spark: SparkSession, model: MaintenanceModel) -> Da
 
 
 def train_and_evaluate(
-    labelled: DataFrame, model_path: str | None = None, params: BoostingParams = BoostingParams()
+    labelled: DataFrame,
+    model_path: str | None = None,
+    params: BoostingParams = BoostingParams(),
+    model: MaintenanceModel | None = None,
 ) -> TrainingReport:
-    """Fit on split='train', evaluate on split='test', rank features, save the model."""
+    """Fit on split='train', evaluate on split='test', rank features, save the model.
+
+    ``model`` skips the fit when the same training run already produced one.
+    """
     spark = labelled.sparkSession
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")
-    model = train_classifier(train, params)
-    if model_path:
-        model.save(model_path)
+    if model is None:
+        model = train_classifier(train, params)
+        if model_path:
+            model.save(model_path)
     pred = score_with_labels(model, test).join(test.select("row_seq", F.col(LABEL).alias("label")), "row_seq")
     cm = E.confusion_matrix(pred)
     return TrainingReport(

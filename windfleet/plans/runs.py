@@ -391,10 +391,8 @@ def trained_model(spark: SparkSession, data_dir: str, params: BoostingParams = B
 
 
 def train_and_evaluate(spark, data_dir):
-    path = fresh_dir(spark, "model")
-    report = jobs.train_and_evaluate(table(spark, data_dir, "labelled_readings"), path)
-    _MODELS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = path
-    return report.report
+    model = trained_model(spark, data_dir)
+    return jobs.train_and_evaluate(table(spark, data_dir, "labelled_readings"), model=model).report
 
 
 def balanced_weights(spark, data_dir):
