@@ -1,7 +1,7 @@
 """Words and shingles of whole Arrow text columns as 64-bit hashes, without a loop per word.
 
 A word is a run of characters other than space, tab, line feed, vertical tab, form feed
-and carriage return, with A-Z lowered. All of these are single bytes in UTF-8, so word
+and carriage return, with A-Z lowered unless asked otherwise. All of these are single bytes in UTF-8, so word
 borders are found on the raw bytes of the column. A word's hash is a polynomial over its
 bytes modulo 2**64 (random code per byte value), read off running sums, then scrambled.
 """
@@ -23,7 +23,7 @@ _LOWER[65:91] += 32
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[list(SPACES)] = False
 _CODES = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_CODES = _CODES[_LOWER]
+_LOWERED_CODES = _CODES[_LOWER]
 _POWERS: list[np.ndarray] = []
 
 
@@ -75,22 +75,28 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, np
         at = to
 
 
-def words(raw: np.ndarray, bounds: np.ndarray) -> Words:
-    """The hashed words of the texts that ``bounds`` cuts from ``raw``."""
+def words(raw: np.ndarray, bounds: np.ndarray, lower: bool = True, breaks: np.ndarray | None = None) -> Words:
+    """The hashed words of the texts that ``bounds`` cuts from ``raw``.
+
+    ``breaks`` marks bytes before which a word ends even without white space.
+    """
+    codes = _LOWERED_CODES if lower else _CODES
     inside = np.zeros(len(raw) + 1, dtype=bool)
     inside[:-1] = _IN_WORD[raw]
     edge = inside[1:] != inside[:-1]
     begins, ends = np.zeros(len(raw) + 1, dtype=bool), np.zeros(len(raw) + 1, dtype=bool)
     begins[1:] = edge & inside[1:]
     ends[1:] = edge & inside[:-1]
-    cuts = bounds[:-1]
-    begins[cuts] |= inside[cuts]
-    inner = cuts[cuts > 0]
-    ends[inner] |= inside[inner - 1]
+    cuts = np.zeros(len(raw) + 1, dtype=bool)
+    cuts[bounds] = True
+    if breaks is not None:
+        cuts[:-1] |= breaks
+    begins |= inside & cuts
+    ends[1:] |= inside[:-1] & cuts[1:]
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends)
     power, inverse = _powers(len(raw) + 1)
     total = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[raw] * power[: len(raw)], out=total[1:])
+    np.cumsum(codes[raw] * power[: len(raw)], out=total[1:])
     hashes = scramble((total[end] - total[begin]) * inverse[begin])
     return Words(hashes, np.searchsorted(begin, bounds), begin, end)
 
