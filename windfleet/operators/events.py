@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 from windfleet.functions.numeric import python_float_texts
 from windfleet.schema import EVENT_TIME, KEY, SENSORS, TELEMETRY_COLUMNS, WIRE_FIELDS, require_columns
 
-_WS = "[ \\t\\n\\r\\x0B\\f]"
+_SPACES = " \t\n\r\x0b\f"
 _TIME_RE = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(\.([0-9]{1,9}))?(Z|([+-])([0-9]{2}):([0-9]{2}))$"
+    r"(\.([0-9]{1,9}))?(Z|([+-])([0-9]{2}):([0-9]{2}))\z"
 )
-_KEY_RE = r"^[+-]?[0-9]+$"
-_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_KEY_RE = r"^[+-]?[0-9]+\z"
+_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def ascii_trim(c: Column) -> Column:
     """Strip ASCII white space from both ends."""
-    return F.regexp_replace(c, f"^{_WS}+|{_WS}+$", "")
+    return F.btrim(c, F.lit(_SPACES))
 
 
 def _time_from_trimmed(s: Column) -> Column:
@@ -76,7 +76,7 @@ def wire_sensor_is_missing(raw: Column) -> Column:
 def parse_wire_sensor(raw: Column) -> Column:
     """ASCII decimal text -> DOUBLE; missing markers and anything else -> null."""
     s = ascii_trim(raw)
-    return F.when(s.rlike(_NUMBER_RE), s.cast("double"))
+    return F.when(s.rlike(_NUMBER_RE), s.try_cast("double"))
 
 
 def _parsed(wire: DataFrame, keep: list[str]) -> DataFrame:
@@ -98,7 +98,7 @@ def _parsed(wire: DataFrame, keep: list[str]) -> DataFrame:
             bad = v.isNull()
         else:
             numeric = s.rlike(_NUMBER_RE)
-            v = F.when(numeric, s.cast("double"))
+            v = F.when(numeric, s.try_cast("double"))
             missing = s.isNull() | (s == "") | (F.lower(s) == "nan")
             bad = ~missing & ~numeric
         typed.append(v.alias(f))

@@ -2,8 +2,7 @@
 
 A body must be a JSON object; the eight sensors are taken by exact, case-sensitive name.
 A sensor passes when it is a JSON number, or a string holding exactly a decimal number,
-inside its inclusive range. The parse is one ``from_json`` per row with a corrupt-record
-column, so malformed bodies are detected without a Python UDF.
+inside its inclusive range. The parse is one ``from_json`` per row, without a Python UDF.
 """
 
 from __future__ import annotations
@@ -13,25 +12,27 @@ from pyspark.sql import functions as F
 
 from windfleet.schema import SENSOR_RANGES, SENSORS
 
-_CORRUPT = "_corrupt_body"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_BODY_SCHEMA = ", ".join(f"`{s}` string" for s in SENSORS) + f", `{_CORRUPT}` string"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_BODY_SCHEMA = "array<struct<" + ", ".join(f"`{s}`: string" for s in SENSORS) + ">>"
 
 
 def sensor_violation(raw: Column, name: str) -> tuple[Column, Column]:
     """(value, violated) for one sensor's raw JSON text."""
     _, lo, hi = SENSOR_RANGES[name]
     numeric = raw.isNotNull() & raw.rlike(_DECIMAL_TEXT)
-    value = F.when(numeric, raw.cast("double"))
+    value = F.when(numeric, raw.try_cast("double"))
     ok = numeric & ~F.isnan(value) & value.between(F.lit(lo), F.lit(hi))
     return F.when(ok, value), ~F.coalesce(ok, F.lit(False))
 
 
 def validate_readings(submitted: DataFrame, body_col: str = "body", id_col: str = "request_id") -> DataFrame:
     """Per submitted body: valid flag, violations (sensor order, or ['body']), and the sensors."""
-    parsed = F.from_json(F.col(body_col), _BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    staged = submitted.select(F.col(id_col), F.col(body_col), parsed.alias("_p"))
-    is_object = F.col(body_col).isNotNull() & F.col(f"_p.{_CORRUPT}").isNull()
+    # As the only item of a list, a body with anything before or after its object doesn't parse.
+    listed = F.concat(F.lit("["), F.col(body_col), F.lit("]"))
+    parsed = F.from_json(listed, _BODY_SCHEMA, {"allowSingleQuotes": "false"})
+    one = F.btrim(F.col(body_col), F.lit(" \t\r\n")).startswith("{") & (F.size(parsed) == 1)
+    staged = submitted.select(F.col(id_col), F.when(one, F.get(parsed, 0)).alias("_p"))
+    is_object = F.col("_p").isNotNull()
     values, flags = {}, []
     for s in SENSORS:
         v, bad = sensor_violation(F.col(f"_p.`{s}`"), s)

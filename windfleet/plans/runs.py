@@ -287,13 +287,13 @@ def stream_ingest_metrics(spark, data_dir):
 
 
 def bounded_run(spark, data_dir):
-    """Two runs on one checkpoint: exactly 2 micro-batches, then a restart that drains the rest."""
+    """Two runs on one checkpoint: 2 micro-batches (or fewer, if there are no more), then a restart that drains the rest."""
     landing = _landed_wire(spark, data_dir)
     root = fresh_dir(spark, "ingest")
     t = TelemetryTable(spark, f"{root}/warehouse").create(recreate=True)
     args = (t, f"{root}/rejects", f"{root}/state", f"{root}/checkpoint")
     small = wire_stream(spark, landing, batch_size=STREAM_FILE_ROWS, rows_per_file=STREAM_FILE_ROWS)
-    ING.run_until_done(ING.start_ingest(small, *args, max_batches=2, trigger={"processingTime": "0 seconds"}))
+    ING.run_until_done(ING.start_ingest(small, *args, max_batches=2, trigger={"availableNow": True}))
     first = ING.ingest_metrics(spark, f"{root}/state").count()
     ING.run_until_done(ING.start_ingest(_stream(spark, landing), *args, trigger={"availableNow": True}))
     m = ING.ingest_metrics(spark, f"{root}/state")

@@ -1,17 +1,19 @@
 """Streaming ingestion of landed wire messages into the telemetry table.
 
-One checkpointed query reads the landing folder in bounded micro-batches, drops
-redelivered copies of a message (same ``event_id``) with Spark's watermark-bounded
-deduplication, and hands each micro-batch to ``IngestBatch``:
+One checkpointed query reads the landing folder in bounded micro-batches and hands each to
+``IngestBatch``:
 
 1. a batch already marked committed is skipped (a replay after a crash);
-2. decodable messages are appended to the table in one commit, undecodable ones to the
-   rejects folder, each with the reasons it failed;
-3. the batch's row count is written as its metrics record, then the commit marker.
-
-If a previous attempt of the same batch got past step 2 (a ``pending`` marker exists),
-rows whose ``seq`` is already in the table are skipped, so no row lands twice and none
-is lost, whatever point the job stopped at.
+2. redelivered messages are dropped: repeats inside the batch, and messages that an earlier
+   batch landed, whatever their distance in the stream. The ids landed so far lie in folders
+   by offset range, so a batch reads only the ranges it touches;
+3. the row count, rejects and ids are written under the batch's number, so a second attempt
+   replaces them, and decoded messages are appended to the table in one commit;
+4. the commit marker is written.
+
+If an earlier attempt of the batch got as far as the append (a ``pending`` marker exists),
+rows whose ``seq`` is already in the table are not appended again. So no row lands twice and
+none is lost, whatever point the job stopped at.
 """
 
 from __future__ import annotations
@@ -23,31 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windfleet.operators.events import decoded_rows, parse_wire, rejected_rows
-from windfleet.session import path_exists, touch
+from windfleet.session import list_files, path_exists, touch
 from windfleet.sources.tables import TelemetryTable
 
-DEFAULT_DEDUP_HORIZON = 10_000_000
+OFFSETS_PER_RANGE = 1_000_000
 
 
 class BatchLimitReached(RuntimeError):
-    """Raised inside the batch after the requested number of batches, to stop the query."""
-
-
-def deduplicate_messages(stream: DataFrame, horizon: int = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Drop redelivered copies of a message (same ``event_id``) with bounded state.
-
-    The watermark clock is the stream offset itself (``event_id``, read in increasing
-    order), so the key of a message is forgotten once the stream is ``horizon`` offsets
-    past it. Arrival times are not used: a message can carry an old arrival time and
-    still be new to the stream, and Spark drops input rows behind the watermark.
-    """
-    clock = F.timestamp_micros(F.col("event_id"))
-    return (
-        stream.withColumn("_offset_clock", clock)
-        .withWatermark("_offset_clock", f"{int(horizon)} microseconds")
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_offset_clock")
-    )
+    """Raised once the requested number of batches is committed, to stop the query."""
 
 
 @dataclass
@@ -68,36 +53,52 @@ class IngestBatch:
         spark = batch.sparkSession
         if path_exists(spark, self._marker("committed", batch_id)):
             return
-        if self.max_batches and self._seen >= self.max_batches:
-            raise BatchLimitReached(f"stopping before batch {batch_id}")
-        parsed = parse_wire(batch).persist()
+        parsed = parse_wire(self._first_deliveries(batch, batch_id)).persist()
         try:
             good = decoded_rows(parsed, strict=self.strict)
-            bad = rejected_rows(parsed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            if path_exists(spark, self._marker("pending", batch_id)):
-                good, bad = self._without_landed(spark, good, bad)
-            touch(spark, self._marker("pending", batch_id))
-            good = good.persist()
             rows = good.count()
-            self.table.append(good, rows=rows)
-            bad.write.mode("append").parquet(self.rejects_path)
             metrics = spark.createDataFrame([(rows,)], "batch_rows bigint")
             metrics.write.mode("overwrite").parquet(f"{self.state_path}/metrics/batch_id={batch_id}")
+            rejected_rows(parsed).write.mode("overwrite").parquet(f"{self.rejects_path}/batch_id={batch_id}")
+            if path_exists(spark, self._marker("pending", batch_id)):
+                good = self._without_landed(good)
+            touch(spark, self._marker("pending", batch_id))
+            self.table.append(good, rows=rows)
+            ids = parsed.select("event_id", _offset_range().alias("offset_range"), F.lit(batch_id).alias("batch_id"))
+            ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("offset_range", "batch_id").parquet(self._ids)
             touch(spark, self._marker("committed", batch_id))
-            good.unpersist()
         finally:
             parsed.unpersist()
         self._seen += 1
+        if self.max_batches and self._seen >= self.max_batches:
+            raise BatchLimitReached(f"stopped after batch {batch_id}")
+
+    @property
+    def _ids(self) -> str:
+        return f"{self.state_path}/ids"
 
-    def _without_landed(self, spark: SparkSession, good: DataFrame, bad: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row per message of the batch that no earlier batch landed."""
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(["event_id"])
+        ranges = [r.offset_range for r in batch.select(_offset_range().alias("offset_range")).distinct().collect()]
+        folders = [f"{self._ids}/offset_range={r}" for r in ranges]
+        folders = [f for f in folders if path_exists(spark, f)]
+        if not folders:
+            return new
+        landed = spark.read.schema("event_id bigint, batch_id bigint").option("basePath", self._ids).parquet(*folders)
+        return new.join(landed.where(F.col("batch_id") != batch_id).select("event_id"), "event_id", "left_anti").select(batch.columns)
+
+    def _without_landed(self, good: DataFrame) -> DataFrame:
         bounds = good.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-        if bounds.lo is not None:
-            landed = self.table.scan(view=None).where(F.col("seq").between(bounds.lo, bounds.hi)).select("seq")
-            good = good.join(landed.distinct(), "seq", "left_anti").select(*good.columns)
-        if path_exists(spark, self.rejects_path):
-            prior = spark.read.parquet(self.rejects_path).select("event_id").distinct()
-            bad = bad.join(prior, "event_id", "left_anti").select(*bad.columns)
-        return good, bad
+        if bounds.lo is None:
+            return good
+        landed = self.table.scan(view=None).where(F.col("seq").between(bounds.lo, bounds.hi)).select("seq")
+        return good.join(landed, "seq", "left_anti").select(*good.columns)
+
+
+def _offset_range():
+    return F.floor(F.col("event_id") / OFFSETS_PER_RANGE)
 
 
 def start_ingest(
@@ -109,14 +110,11 @@ def start_ingest(
     strict: bool = False,
     max_batches: int = 0,
     trigger: dict | None = None,
-    dedup_horizon: int = DEFAULT_DEDUP_HORIZON,
 ) -> StreamingQuery:
     """Start the ingestion query (table created if missing)."""
     table.create()
     sink = IngestBatch(table, rejects_path, state_path, strict=strict, max_batches=max_batches)
-    writer = deduplicate_messages(stream, dedup_horizon).writeStream.foreachBatch(sink).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "0.5 seconds"}))
     return writer.start()
 
@@ -126,7 +124,7 @@ def run_until_done(query: StreamingQuery) -> bool:
     try:
         query.awaitTermination()
     except Exception as exc:
-        if "BatchLimitReached" in str(exc) or "stopping before batch" in str(exc):
+        if "BatchLimitReached" in str(exc) or "stopped after batch" in str(exc):
             return False
         raise
     return True
@@ -140,7 +138,9 @@ def ingest_metrics(spark: SparkSession, state_path: str) -> DataFrame:
     path = f"{state_path}/metrics"
     if not path_exists(spark, path):
         return spark.createDataFrame([], "batch_number bigint, batch_rows bigint, total_rows bigint")
-    committed = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    done = [(int(p.rsplit("/", 1)[-1]),) for p, _ in list_files(spark, f"{state_path}/committed")]
+    counted = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    committed = counted.join(spark.createDataFrame(done, "batch_id bigint"), "batch_id", "left_semi")
     order = Window.orderBy("batch_id")
     running = order.rowsBetween(Window.unboundedPreceding, 0)
     return committed.select(

@@ -12,6 +12,8 @@ newest changelog row per turbine.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +23,6 @@ from windfleet.operators.diagnosis import Scorer, decide_scores, stand_in_scorer
 from windfleet.operators.events import decode_events
 from windfleet.schema import EVENT_TIME, FEATURES, KEY
 from windfleet.session import path_exists
-from windfleet.streaming.ingest import DEFAULT_DEDUP_HORIZON, deduplicate_messages
 
 
 def _present(c: str) -> Column:
@@ -40,9 +41,12 @@ def latest_values(readings: DataFrame, values: list[str] | None = None) -> DataF
     )
 
 
-def decoded_feature_stream(wire_stream: DataFrame, dedup_horizon: int = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Deduplicated, decoded messages with the five serving features."""
-    return add_features(decode_events(deduplicate_messages(wire_stream, dedup_horizon)), SERVING)
+def decoded_feature_stream(wire_stream: DataFrame) -> DataFrame:
+    """Decoded messages with the five serving features.
+
+    A redelivered message repeats its values and rank, so it can't change a latest value.
+    """
+    return add_features(decode_events(wire_stream), SERVING)
 
 
 class Changelog:
@@ -55,6 +59,20 @@ class Changelog:
         stamped = changes.withColumn("written_at", F.current_timestamp())
         stamped.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
+    def write_with_retries(self, changes: DataFrame, batch_id: int, attempts: int = 4, wait_s: float = 0.5) -> None:
+        """``write``, tried again after a failure with doubled waits; the last failure is raised."""
+        changes = changes.persist()
+        try:
+            for attempt in range(1, attempts + 1):
+                try:
+                    return self.write(changes, batch_id)
+                except Exception:
+                    if attempt == attempts:
+                        raise
+                    time.sleep(wait_s * 2 ** (attempt - 1))
+        finally:
+            changes.unpersist()
+
     def current(self) -> DataFrame | None:
         if not path_exists(self.spark, self.root):
             return None
@@ -65,15 +83,15 @@ class Changelog:
 
 
 def start_online_upsert(
-    wire_stream: DataFrame, store_root: str, checkpoint: str, trigger: dict | None = None, dedup_horizon: int = DEFAULT_DEDUP_HORIZON
+    wire_stream: DataFrame, store_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep one current feature row per turbine in the changelog at ``store_root``."""
     spark = wire_stream.sparkSession
     store = Changelog(spark, store_root)
-    state = latest_values(decoded_feature_stream(wire_stream, dedup_horizon))
+    state = latest_values(decoded_feature_stream(wire_stream))
     return (
         state.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: store.write(df, bid))
+        .foreachBatch(lambda df, bid: store.write_with_retries(df, bid))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "0.5 seconds"}))
         .start()
@@ -108,16 +126,15 @@ def start_stream_diagnosis(
     checkpoint: str,
     scorer: Scorer = stand_in_scorer,
     trigger: dict | None = None,
-    dedup_horizon: int = DEFAULT_DEDUP_HORIZON,
 ) -> StreamingQuery:
     """Keep each turbine's diagnosis current; state is the one latest-values row per turbine."""
     spark = wire_stream.sparkSession
     log = Changelog(spark, out_root, key="turbine_id")
-    state = latest_values(decoded_feature_stream(wire_stream, dedup_horizon))
+    state = latest_values(decoded_feature_stream(wire_stream))
     live = diagnose_latest(state, scorer)
     return (
         live.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: log.write(df, bid))
+        .foreachBatch(lambda df, bid: log.write_with_retries(df, bid))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "0.5 seconds"}))
         .start()
