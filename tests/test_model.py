@@ -100,3 +100,11 @@ def test_softmax_boosting(labelled):
                    dict(feature_sample=0.5), dict(seed=7), dict(depth=2), dict(rounds=5)):
         other = SoftmaxBoosting(SoftmaxParams(**{**params.__dict__, **change})).fit(train)
         assert other.to_json() != m.to_json(), change
+
+
+def test_gathered_and_distributed_softmax_fits_agree(labelled):
+    train = labelled.where("split = 'train'")
+    params = SoftmaxParams(rounds=2, depth=2, max_bins=16)
+    near, far = (SoftmaxBoosting(params, gather_rows=n).fit(train) for n in (10**6, 0))
+    assert near.loss_history[2] == pytest.approx(far.loss_history[2], rel=1e-6)
+    assert [t.feature for r in near.trees for t in r] == [t.feature for r in far.trees for t in r]

@@ -133,8 +133,15 @@ def round4(p: Column) -> Column:
     return round_half_even(p, 4)
 
 
-def decide(pn: Column, ps: Column, pu: Column, t: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, Column]:
-    """All decision columns for one triple; decision fields are null when it is invalid."""
+def decide(
+    pn: Column, ps: Column, pu: Column, t: Thresholds = DEFAULT_THRESHOLDS, rounded: bool = True
+) -> dict[str, Column]:
+    """All decision columns for one triple; decision fields are null when it is invalid.
+
+    The probabilities are shown with 4 decimals unless ``rounded`` is off; a rounded triple
+    may not sum to 1.
+    """
+    shown = round4 if rounded else (lambda p: p)
     error = probability_error(pn, ps, pu, t)
     ok = error.isNull()
     rule = F.when(ok, rule_id(ps, pu, t))
@@ -147,7 +154,7 @@ def decide(pn: Column, ps: Column, pu: Column, t: Thresholds = DEFAULT_THRESHOLD
         "icon": icon_of_label(label),
         "rule_text": F.when(ok, rule_text(rule, ps, pu, t)),
         "cumulated_risk_pct": F.when(ok, cumulated_risk_pct(ps, pu)),
-        "prob_normal": F.when(ok, round4(pn)),
-        "prob_maintenance_suggested": F.when(ok, round4(ps)),
-        "prob_urgent": F.when(ok, round4(pu)),
+        "prob_normal": F.when(ok, shown(pn)),
+        "prob_maintenance_suggested": F.when(ok, shown(ps)),
+        "prob_urgent": F.when(ok, shown(pu)),
     }

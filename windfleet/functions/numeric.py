@@ -2,9 +2,7 @@
 
 Spark's ``round`` and ``bround`` round the shortest decimal text of a double, not its
 exact binary value, so a value such as 0.155 (really 0.15499999999999999...) rounds the
-wrong way. ``round_half_even`` rounds the exact value: it forms ``x * 10**d`` as an
-unevaluated sum ``p + e`` with Dekker's error-free product (no FMA needed), then decides
-the tie from the sign of the error term. Everything stays inside whole-stage codegen.
+wrong way. ``format_number`` with a pattern rounds the exact value, ties to even.
 """
 
 from __future__ import annotations
@@ -12,20 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SPLITTER = float(2**27 + 1)
 _EXACT_INT_LIMIT = float(2**52)
 
 
-def _split(a: Column) -> tuple[Column, Column]:
-    c = a * F.lit(_SPLITTER)
-    hi = c - (c - a)
-    return hi, a - hi
-
-
-def _split_const(b: float) -> tuple[float, float]:
-    c = b * _SPLITTER
-    hi = c - (c - b)
-    return hi, b - hi
+def format_fixed(x: Column, digits: int) -> Column:
+    """Text of ``x`` with exactly ``digits`` decimals, correctly rounded, no grouping."""
+    pattern = "0." + "0" * digits if digits > 0 else "0"
+    return F.call_function("format_number", x, F.lit(pattern))
 
 
 def round_half_even(x: Column, digits: int) -> Column:
@@ -34,25 +25,7 @@ def round_half_even(x: Column, digits: int) -> Column:
     Null stays null; NaN, infinities and values too large to carry a fraction pass
     through unchanged.
     """
-    scale = float(10**digits)
-    x_hi, x_lo = _split(x)
-    s_hi, s_lo = _split_const(scale)
-    p = x * F.lit(scale)
-    err = ((x_hi * F.lit(s_hi) - p) + x_hi * F.lit(s_lo) + x_lo * F.lit(s_hi)) + x_lo * F.lit(s_lo)
-    fl = F.floor(p).cast("double")
-    frac = p - fl
-    up = (frac > 0.5) | ((frac == 0.5) & (err > 0))
-    tie = (frac == 0.5) & (err == 0)
-    odd = F.pmod(fl, F.lit(2.0)) == 1.0
-    n = F.when(up | (tie & odd), fl + 1.0).otherwise(fl)
-    finite = F.abs(p) < F.lit(_EXACT_INT_LIMIT)
-    return F.when(finite, n / F.lit(scale)).otherwise(x)
-
-
-def format_fixed(x: Column, digits: int) -> Column:
-    """Text of ``x`` with exactly ``digits`` decimals, correctly rounded, no grouping."""
-    pattern = "0." + "0" * digits if digits > 0 else "0"
-    return F.call_function("format_number", round_half_even(x, digits), F.lit(pattern))
+    return F.when(F.abs(x) < F.lit(_EXACT_INT_LIMIT), format_fixed(x, digits).try_cast("double")).otherwise(x)
 
 
 def python_float_text(x: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windfleet.functions.numeric import python_float_texts
@@ -162,6 +162,25 @@ def decode_rejects(wire: DataFrame) -> DataFrame:
     return checked.where(F.col("_nbad") > 0).select("event_id", "received_at", bad_fields.alias("bad_fields"), "raw")
 
 
+def decode_rejects_summary(wire: DataFrame) -> DataFrame:
+    """Per UTC day of arrival, gateway and failing field: rejected messages, beside all messages of that day and gateway.
+
+    Redelivered messages count once. Each message adds one row without a field, which counts
+    messages, and one per failing field, so the messages are parsed and grouped only once.
+    """
+    messages = wire.select("event_id", "received_at", "source", *WIRE_FIELDS).dropDuplicates(["event_id"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    fields = F.split(F.concat(F.lit(","), F.col("_bad_names")), ",")
+    counted = (
+        _parsed(messages, ["received_at", "source"])
+        .select(day.alias("day"), "source", F.explode(F.when(F.col("_nbad") > 0, fields).otherwise(F.array(F.lit("")))).alias("field"))
+        .groupBy("day", "source", "field")
+        .agg(F.count("*").alias("rejects"))
+    )
+    total = F.max(F.when(F.col("field") == "", F.col("rejects"))).over(Window.partitionBy("day", "source"))
+    return counted.withColumn("messages", total).where("field <> ''").select("day", "source", "field", "rejects", "messages")
+
+
 def select_sensors(readings: DataFrame, id_col: str = "row_seq") -> DataFrame:
     """The id, key and 8 sensors; fails naming every missing column; drops the label."""
     require_columns(readings.columns, [KEY] + SENSORS, "readings")
@@ -218,3 +237,12 @@ SELECT row_number() OVER (ORDER BY round, CASE Turbine_ID WHEN 1 THEN 0 ELSE 1 E
   row_seq, Turbine_ID, {_SENSOR_SQL}
 FROM r
 """
+
+# The messages that decode_rejects lists, counted by day, gateway and field; ``rejected`` is its output.
+DECODE_REJECTS_SUMMARY_SQL = """
+WITH m AS (SELECT DISTINCT event_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, source FROM wire_events),
+     bad AS (SELECT DISTINCT event_id, unnest(bad_fields) AS field FROM rejected),
+     totals AS (SELECT day, source, count(*) AS messages FROM m GROUP BY ALL)
+SELECT day, source, field, count(*) AS rejects, any_value(messages) AS messages
+FROM bad JOIN m USING (event_id) JOIN totals USING (day, source) GROUP BY day, source, field
+"""

@@ -30,7 +30,8 @@ def validate_readings(submitted: DataFrame, body_col: str = "body", id_col: str
     # As the only item of a list, a body with anything before or after its object doesn't parse.
     listed = F.concat(F.lit("["), F.col(body_col), F.lit("]"))
     parsed = F.from_json(listed, _BODY_SCHEMA, {"allowSingleQuotes": "false"})
-    one = F.btrim(F.col(body_col), F.lit(" \t\r\n")).startswith("{") & (F.size(parsed) == 1)
+    bare = F.btrim(F.col(body_col), F.lit(" \t\r\n"))
+    one = bare.startswith("{") & bare.endswith("}") & (F.size(parsed) == 1)
     staged = submitted.select(F.col(id_col), F.when(one, F.get(parsed, 0)).alias("_p"))
     is_object = F.col("_p").isNotNull()
     values, flags = {}, []

@@ -17,16 +17,18 @@ from windfleet.operators import decisions as DEC
 from windfleet.operators import evaluation as E
 from windfleet.operators import kpi, latest, store
 from windfleet.operators.asof import point_in_time_join as _pit
+from windfleet.operators.boosting import SoftmaxBoosting, SoftmaxModel, boosting_params_from
 from windfleet.operators.diagnosis import diagnose_entities as _diagnose
 from windfleet.operators.diagnosis import feature_detail as _feature_detail
 from windfleet.operators.diagnosis import fleet_summary as _fleet_summary
 from windfleet.operators.diagnosis import score_readings as _score_readings
 from windfleet.operators.events import decode_events as _decode
 from windfleet.operators.events import decode_rejects as _rejects
+from windfleet.operators.events import decode_rejects_summary as _rejects_summary
 from windfleet.operators.events import encode_events as _encode
 from windfleet.operators.events import filter_entities as _filter
 from windfleet.operators.events import select_sensors as _select
-from windfleet.operators.model import BoostingParams, MaintenanceModel, score_with_labels
+from windfleet.operators.model import BoostingParams, score_with_labels
 from windfleet.operators.ordering import interleave_entities as _interleave
 from windfleet.operators.readings import validate_readings as _validate_readings
 from windfleet.plans import jobs
@@ -107,7 +109,7 @@ def feature_detail(spark, data_dir):
 
 def diagnose_with_trained_model(spark, data_dir):
     model = trained_model(spark, data_dir)
-    return _diagnose(table(spark, data_dir, "entity_requests"), online_state(spark, data_dir), scorer=model.scorer())
+    return _diagnose(table(spark, data_dir, "entity_requests"), online_state(spark, data_dir), scorer=model.scorer(), rounded=False)
 
 
 # ---------------------------------------------------------------- KPIs and latest values
@@ -137,6 +139,14 @@ def latest_per_entity_arrival(spark, data_dir):
     return latest.latest_per_entity(table(spark, data_dir, "telemetry"), order="arrival")
 
 
+def fleet_health_trend(spark, data_dir):
+    return kpi.fleet_health_trend(table(spark, data_dir, "telemetry"))
+
+
+def power_curve_performance(spark, data_dir):
+    return kpi.power_curve_performance(table(spark, data_dir, "telemetry"))
+
+
 def features_serving(spark, data_dir):
     t = add_features(table(spark, data_dir, "telemetry"), SERVING)
     return t.select("seq", KEY, "timestamp", *DERIVED)
@@ -168,6 +178,10 @@ def decode_rejects(spark, data_dir):
     return _rejects(table(spark, data_dir, "wire_events"))
 
 
+def decode_rejects_summary(spark, data_dir):
+    return _rejects_summary(table(spark, data_dir, "wire_events"))
+
+
 def _test_readings(spark, data_dir) -> DataFrame:
     return table(spark, data_dir, "labelled_readings").where(F.col("split") == "test")
 
@@ -241,7 +255,10 @@ def parquet_glob_scan(spark, data_dir):
 
 
 def lakehouse_verify(spark, data_dir):
-    return jobs.lakehouse_verify(_loaded_table(spark, data_dir)).summary
+    """The consistency check; table info and KPIs are written to the shared folder."""
+    check = jobs.lakehouse_verify(_loaded_table(spark, data_dir))
+    deliver(spark, "lakehouse-reports", info=check.info, turbine_kpi=check.turbine_kpi, health_kpi=check.health_kpi)
+    return check.summary
 
 
 # ---------------------------------------------------------------- streams
@@ -336,7 +353,8 @@ def offline_store_write(spark, data_dir):
 
 def prepare_offline_store(spark, data_dir):
     lr = _scan_labelled(spark, f"{data_dir.rstrip('/')}/labelled_readings.parquet")
-    history, _profile = jobs.prepare_offline_store(lr, fresh_dir(spark, "offline-store"), RUN_TIME)
+    history, profile = jobs.prepare_offline_store(lr, fresh_dir(spark, "offline-store"), RUN_TIME)
+    deliver(spark, "offline-store-reports", profile=profile)
     return history
 
 
@@ -379,20 +397,34 @@ def store_profile(spark, data_dir):
 _MODELS: dict[tuple[str, str], str] = {}
 
 
-def trained_model(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()) -> MaintenanceModel:
+def trained_model(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()) -> SoftmaxModel:
     """The training job's saved model for ``data_dir``; trained on first use in this session."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     path = _MODELS.get(key)
     if path is None or not path_exists(spark, path):
         path = fresh_dir(spark, "model")
-        jobs.train_and_evaluate(table(spark, data_dir, "labelled_readings"), path, params)
+        train = table(spark, data_dir, "labelled_readings").where(F.col("split") == "train")
+        SoftmaxBoosting(boosting_params_from(params), work_dir=path).fit(train).save(path)
         _MODELS[key] = path
-    return MaintenanceModel.load(spark, path)
+    return SoftmaxModel.load(spark, path)
+
+
+def deliver(spark: SparkSession, purpose: str, **reports: DataFrame) -> str:
+    """Write a job's reports side by side, each under its name; returns their folder."""
+    folder = fresh_dir(spark, purpose)
+    for name, report in reports.items():
+        report.write.parquet(f"{folder}/{name}")
+    return folder
 
 
 def train_and_evaluate(spark, data_dir):
-    model = trained_model(spark, data_dir)
-    return jobs.train_and_evaluate(table(spark, data_dir, "labelled_readings"), model=model).report
+    """The evaluation report; the job's other reports are written to the shared folder."""
+    done = jobs.train_and_evaluate(table(spark, data_dir, "labelled_readings"), model=trained_model(spark, data_dir))
+    deliver(
+        spark, "training-reports", label_distribution=done.label_distribution, accuracy=done.accuracy,
+        confusion=done.confusion, importance=done.importance,
+    )
+    return done.report
 
 
 def balanced_weights(spark, data_dir):
@@ -414,7 +446,7 @@ def model_roundtrip(spark, data_dir):
     model = trained_model(spark, data_dir)
     path = fresh_dir(spark, "model-copy")
     model.save(path)
-    again = MaintenanceModel.load(spark, path)
+    again = SoftmaxModel.load(spark, path)
     return score_with_labels(again, _test_readings(spark, data_dir)).drop("predicted_label")
 
 
@@ -443,10 +475,4 @@ def classification_report(spark, data_dir):
 
 
 def softmax_boosting(spark, data_dir):
-    from windfleet.operators.boosting import SoftmaxBoosting, boosting_params_from
-
-    lr = table(spark, data_dir, "labelled_readings")
-    booster = SoftmaxBoosting(boosting_params_from(BoostingParams()), work_dir=fresh_dir(spark, "softmax"))
-    model = booster.fit(lr.where(F.col("split") == "train"))
-    return model.score(_test_readings(spark, data_dir))
-
+    return trained_model(spark, data_dir).score(_test_readings(spark, data_dir))
