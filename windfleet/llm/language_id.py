@@ -5,7 +5,8 @@ characters that are no letters taken as a blank. Each run hashes to one of ``BUC
 embeddings; their mean, times one weight vector per language, gives the scores. Embeddings
 and weights are trained together by stochastic gradient descent on a bounded sample, whose
 rows reach the driver as bucket counts. A fifth of the sample sets the temperature that
-makes scores true probabilities, and the probability under which a prediction is rejected.
+makes scores true probabilities, and the probability under which a prediction is rejected:
+less than even, and less than all but a given share of the right predictions have.
 
 Both layers are linear, so workers get their product: one row of scores per bucket.
 """
@@ -74,8 +75,8 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[tuple[str, np.ndarray, np.ndarray]], epochs: int, rate: float, wrong: float) -> LanguageModel:
-    """Fit on ``(language, buckets, counts)`` rows; ``wrong`` is the accepted share of errors."""
+def train(texts: list[tuple[str, np.ndarray, np.ndarray]], epochs: int, rate: float, lost: float) -> LanguageModel:
+    """Fit on ``(language, buckets, counts)`` rows; ``lost`` is the share of right predictions that may be rejected."""
     texts = [t for t in texts if len(t[1])]
     languages = sorted({t[0] for t in texts})
     rng = np.random.default_rng(7)
@@ -106,15 +107,13 @@ def train(texts: list[tuple[str, np.ndarray, np.ndarray]], epochs: int, rate: fl
     losses = {t: -np.log(_softmax(logits / t)[rows, truth] + 1e-12).mean() for t in np.geomspace(0.05, 20, 61)}
     heat = min(losses, key=losses.get)
     chance = _softmax(logits / heat)
-    best, missed = chance.max(axis=1), chance.argmax(axis=1) != truth
-    order = np.argsort(-best)
-    fine = np.flatnonzero(np.cumsum(missed[order]) <= wrong * np.arange(1, len(held) + 1))
-    # All accepted: only what is less probable than even is rejected.
-    least = 0.5 if len(fine) and fine[-1] == len(held) - 1 else max(0.5, best[order[fine[-1]]] if len(fine) else 1.0)
+    # Wrong labels lower all probabilities, so what right predictions reach bounds the limit, too.
+    right = chance.max(axis=1)[chance.argmax(axis=1) == truth]
+    least = min(0.5, np.quantile(right, lost, method="lower")) if len(right) else 0.0
     return LanguageModel(languages, (scores / heat).astype(np.float32), float(least))
 
 
-def fit_languages(examples: DataFrame, each: int = 600, epochs: int = 5, rate: float = 0.5, wrong: float = 0.01) -> LanguageModel:
+def fit_languages(examples: DataFrame, each: int = 600, epochs: int = 5, rate: float = 0.5, lost: float = 0.001) -> LanguageModel:
     """Train on ``examples(doc_id, text, lang)``: up to about ``each`` texts of every language.
 
     Rows with a null language are left out. Without examples the model knows no language.
@@ -127,7 +126,7 @@ def fit_languages(examples: DataFrame, each: int = 600, epochs: int = 5, rate: f
         (row["label"], np.frombuffer(row["buckets"], np.uint16), np.frombuffer(row["counts"], np.float32))
         for row in counted.to_pylist()
     ]
-    return train(sorted(texts, key=lambda t: (t[0], t[1].tobytes())), epochs, rate, wrong)
+    return train(sorted(texts, key=lambda t: (t[0], t[1].tobytes())), epochs, rate, lost)
 
 
 def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
