@@ -3,22 +3,33 @@
 Each is one ``groupBy(Turbine_ID)`` of ``max_by`` aggregates. ``max_by`` is a declarative
 aggregate with a partial (map-side) phase, so each input partition reduces its rows to
 one candidate per turbine before the shuffle; a turbine holding a third of all rows
-still sends only one row per partition. No window or sort over raw rows is needed.
+still sends only one row per partition. Time and ``seq`` rank as one number, which lets
+Spark aggregate by hashing; only whole rows (``latest_row_per_entity``) are sorted.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windfleet.schema import EVENT_TIME, KEY, SENSORS
 
 
-def _present(c: str) -> Column:
+def present(c: str) -> Column:
     col = F.col(c)
     return col.isNotNull() & ~F.isnan(col)
 
 
+def event_rank() -> Column:
+    """(timestamp, seq) as one number that orders alike; a null ``seq`` comes first."""
+    since = F.col(EVENT_TIME) - F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+    micros = (since.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("decimal(18,0)")
+    seq = F.coalesce(F.col("seq").cast("long"), F.lit(-(2**63)))
+    return (micros * F.lit(Decimal(2**64)) + seq).cast("decimal(38,0)")
+
+
 def latest_per_entity(telemetry: DataFrame, order: str = "event", values: list[str] | None = None) -> DataFrame:
     """Per turbine, each value column's latest present (non-null, non-NaN) value.
 
@@ -29,7 +40,8 @@ def latest_per_entity(telemetry: DataFrame, order: str = "event", values: list[s
     values = values or SENSORS
     if order == "event":
         rows = telemetry.where(F.col(KEY).isNotNull() & F.col(EVENT_TIME).isNotNull())
-        rank = F.struct(F.col(EVENT_TIME), F.col("seq"))
+        rows = rows.withColumn("_rank", event_rank())
+        rank = F.col("_rank")
         head = [
             F.max(EVENT_TIME).alias(EVENT_TIME),
             F.max_by(F.col("seq"), rank).alias("seq"),
@@ -45,7 +57,7 @@ def latest_per_entity(telemetry: DataFrame, order: str = "event", values: list[s
         lead_cols = [KEY, "last_seq", EVENT_TIME]
     else:
         raise ValueError("order must be 'event' or 'arrival'")
-    per_value = [F.max_by(F.col(c), F.when(_present(c), rank)).alias(c) for c in values]
+    per_value = [F.max_by(F.col(c), F.when(present(c), rank)).alias(c) for c in values]
     return rows.groupBy(KEY).agg(*head, *per_value).select(*lead_cols, *values)
 
 
@@ -58,23 +70,20 @@ def latest_row_per_entity(telemetry: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables as views by name).
-_SENSOR_LIST = ["Rotor_Speed_RPM", "Wind_Speed_mps", "Power_Output_kW", "Gearbox_Oil_Temp_C",
-                "Generator_Bearing_Temp_C", "Vibration_Level_mmps", "Ambient_Temp_C", "Humidity_pct"]
-
 LATEST_PER_ENTITY_SQL = (
     "SELECT Turbine_ID, max(\"timestamp\") AS \"timestamp\", arg_max(seq, (\"timestamp\", seq)) AS seq, "
-    + ", ".join(f"arg_max({c}, (\"timestamp\", seq)) FILTER (WHERE {c} IS NOT NULL AND NOT (lower(CAST({c} AS VARCHAR)) LIKE '%nan%')) AS {c}" for c in _SENSOR_LIST)
+    + ", ".join(f"arg_max({c}, (\"timestamp\", seq)) FILTER (WHERE {c} IS NOT NULL AND NOT (lower(CAST({c} AS VARCHAR)) LIKE '%nan%')) AS {c}" for c in SENSORS)
     + " FROM telemetry WHERE Turbine_ID IS NOT NULL AND \"timestamp\" IS NOT NULL GROUP BY Turbine_ID"
 )
 
 LATEST_ROW_PER_ENTITY_SQL = (
     "SELECT Turbine_ID, arg_max(seq, (\"timestamp\", seq)) AS seq, max(\"timestamp\") AS \"timestamp\", "
-    + ", ".join(f"arg_max_null({c}, (\"timestamp\", seq)) AS {c}" for c in _SENSOR_LIST)
+    + ", ".join(f"arg_max_null({c}, (\"timestamp\", seq)) AS {c}" for c in SENSORS)
     + " FROM telemetry WHERE Turbine_ID IS NOT NULL AND \"timestamp\" IS NOT NULL GROUP BY Turbine_ID"
 )
 
 LATEST_PER_ENTITY_ARRIVAL_SQL = (
     "SELECT Turbine_ID, max(seq) AS last_seq, arg_max_null(\"timestamp\", seq) AS \"timestamp\", "
-    + ", ".join(f"arg_max({c}, seq) FILTER (WHERE {c} IS NOT NULL AND NOT (lower(CAST({c} AS VARCHAR)) LIKE '%nan%')) AS {c}" for c in _SENSOR_LIST)
+    + ", ".join(f"arg_max({c}, seq) FILTER (WHERE {c} IS NOT NULL AND NOT (lower(CAST({c} AS VARCHAR)) LIKE '%nan%')) AS {c}" for c in SENSORS)
     + " FROM telemetry WHERE Turbine_ID IS NOT NULL GROUP BY Turbine_ID"
 )

@@ -142,8 +142,12 @@ def latest_feature_rows(history: DataFrame) -> DataFrame:
 
 
 def online_lookup(requests: DataFrame, online: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """Each request with its turbine's online feature row; unknown or null keys give nulls."""
-    features = features or FEATURES
+    """Each request with its turbine's online features; unknown or null keys give nulls.
+
+    ``features`` are references such as ``turbine_features:Wind_Speed_mps``; by default all
+    features of the view are returned.
+    """
+    features = TURBINE_FEATURES.resolve(features) if features else FEATURES
     right = online.select(F.col(KEY).alias("_k"), F.col(EVENT_TIME).alias("feature_timestamp"), *features)
     joined = requests.join(right, requests[KEY] == right["_k"], "left")
     return joined.select("request_id", requests[KEY].alias(KEY), "feature_timestamp", *features)
@@ -219,6 +223,15 @@ SELECT Turbine_ID, "timestamp", created_timestamp, {_F13} FROM (
 WHERE rn = 1
 """
 
+ONLINE_STORE_REFRESH_SQL = f"""
+SELECT Turbine_ID, "timestamp", created_timestamp, {_F13} FROM (
+  SELECT *, row_number() OVER (PARTITION BY Turbine_ID ORDER BY "timestamp" DESC, created_timestamp DESC) AS rn
+  FROM feature_history
+  WHERE Turbine_ID IS NOT NULL
+    AND "timestamp" >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND "timestamp" <= TIMESTAMPTZ '2024-02-18 00:00:00+00')
+WHERE rn = 1 AND created_timestamp > TIMESTAMPTZ '2024-05-09 02:00:00+00' - INTERVAL 30 DAY
+"""
+
 STORE_PROFILE_SQL = """
 SELECT min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
   count(DISTINCT Turbine_ID) AS turbines, list_sort(list(DISTINCT Turbine_ID)) AS turbine_ids, count(*) AS row_count

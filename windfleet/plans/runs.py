@@ -37,6 +37,7 @@ from windfleet.session import fresh_dir, path_exists
 from windfleet.sources.files import labelled_readings_scan as _scan_labelled
 from windfleet.sources.files import parquet_glob_scan as _glob
 from windfleet.sources.landing import publish, wire_stream
+from windfleet.sources.online_store import OnlineStore
 from windfleet.sources.tables import TelemetryTable
 from windfleet.streaming import ingest as ING
 from windfleet.streaming import online as ONL
@@ -44,6 +45,11 @@ from windfleet.streaming import online as ONL
 RUN_TIME = datetime(2024, 6, 1)
 EXPIRY_AS_OF = datetime(2024, 5, 22, 12)
 MATERIALIZE_WINDOW = (datetime(2024, 1, 1), datetime(2024, 3, 1))
+REFRESH_WINDOWS = [
+    (datetime(2024, 1, 1), datetime(2024, 2, 17)),
+    (datetime(2024, 2, 16, 12), datetime(2024, 2, 18)),
+]
+REFRESH_AS_OF = datetime(2024, 5, 9, 2)
 # Micro-batch bound used when these jobs drain a whole landed table.
 STREAM_BATCH = 20000
 STREAM_FILE_ROWS = 5000
@@ -382,9 +388,19 @@ def point_in_time_join(spark, data_dir):
 
 def materialize(spark, data_dir):
     rows = store.materialize_rows(table(spark, data_dir, "feature_history"), *MATERIALIZE_WINDOW)
-    online = ONL.Changelog(spark, fresh_dir(spark, "online-store"))
-    online.write(rows, 0)
-    return online.current().select(*rows.columns)
+    online = OnlineStore(spark, fresh_dir(spark, "online-store"))
+    online.load(rows)
+    return online.rows()
+
+
+def online_store_refresh(spark, data_dir):
+    """The nightly job: load a newer, overlapping window into the existing store, then drop expired turbines."""
+    history = table(spark, data_dir, "feature_history")
+    online = OnlineStore(spark, fresh_dir(spark, "online-store"))
+    for window in REFRESH_WINDOWS:
+        online.load(store.materialize_rows(history, *window))
+    online.drop_expired(REFRESH_AS_OF)
+    return online.rows()
 
 
 def store_profile(spark, data_dir):

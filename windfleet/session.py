@@ -78,6 +78,18 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return out
 
 
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders inside ``parent`` that a Spark write job has completed, sorted."""
+    hpath, fs = _fs(spark, f"{parent}/*/_SUCCESS")
+    return sorted(st.getPath().getParent().getName() for st in fs.globStatus(hpath) or [])
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that they made themselves."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     hpath, fs = _fs(spark, path)
     fs.setTimes(hpath, int(millis), -1)

@@ -14,30 +14,25 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windfleet.functions.features import SERVING, add_features
 from windfleet.operators.diagnosis import Scorer, decide_scores, stand_in_scorer
 from windfleet.operators.events import decode_events
+from windfleet.operators.latest import event_rank, present
 from windfleet.schema import EVENT_TIME, FEATURES, KEY
 from windfleet.session import path_exists
 
 
-def _present(c: str) -> Column:
-    col = F.col(c)
-    return col.isNotNull() & ~F.isnan(col)
-
-
 def latest_values(readings: DataFrame, values: list[str] | None = None) -> DataFrame:
     """Per turbine: greatest event time and each value's latest present value (batch or stream)."""
     values = values or FEATURES
     rows = readings.where(F.col(KEY).isNotNull() & F.col(EVENT_TIME).isNotNull())
-    rank = F.struct(F.col(EVENT_TIME), F.col("seq"))
-    return rows.groupBy(KEY).agg(
+    return rows.withColumn("_rank", event_rank()).groupBy(KEY).agg(
         F.max(EVENT_TIME).alias("event_timestamp"),
-        *[F.max_by(F.col(c), F.when(_present(c), rank)).alias(c) for c in values],
+        *[F.max_by(F.col(c), F.when(present(c), F.col("_rank"))).alias(c) for c in values],
     )
 
 
