@@ -176,7 +176,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, each: int = 5000) -> Quality
     ship_package(docs.sparkSession)
     measures = F.arrow_udf(_measures, "array<double>")
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("_good"))
-    rows = per_label_sample(docs.select("doc_id", "text").join(known, "doc_id"), "_good", each)
+    # The sample is drawn from ids alone, so the other texts are never shuffled.
+    chosen = per_label_sample(docs.select("doc_id").join(known, "doc_id"), "_good", each).distinct()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = rows.select("doc_id", "_good", measures(F.col("text").cast("string")).alias("x")).toPandas().sort_values("doc_id")
     x = np.array(sample["x"].tolist(), dtype=float).reshape(-1, len(MEASURES))
     return train(x, sample["_good"].to_numpy(dtype=float))
