@@ -3,14 +3,12 @@
 Each is one ``groupBy(Turbine_ID)`` of ``max_by`` aggregates. ``max_by`` is a declarative
 aggregate with a partial (map-side) phase, so each input partition reduces its rows to
 one candidate per turbine before the shuffle; a turbine holding a third of all rows
-still sends only one row per partition. Time and ``seq`` rank as one number, which lets
-Spark aggregate by hashing; only whole rows (``latest_row_per_entity``) are sorted.
+still sends only one row per partition. Ranking by a struct makes Spark sort each
+partition by turbine first; one wide decimal would avoid that, but takes longer to build.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +21,8 @@ def present(c: str) -> Column:
 
 
 def event_rank() -> Column:
-    """(timestamp, seq) as one number that orders alike; a null ``seq`` comes first."""
-    since = F.col(EVENT_TIME) - F.expr("timestamp_ntz'1970-01-01 00:00:00'")
-    micros = (since.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("decimal(18,0)")
-    seq = F.coalesce(F.col("seq").cast("long"), F.lit(-(2**63)))
-    return (micros * F.lit(Decimal(2**64)) + seq).cast("decimal(38,0)")
+    """Orders readings by (timestamp, seq)."""
+    return F.struct(F.col(EVENT_TIME), F.col("seq"))
 
 
 def latest_per_entity(telemetry: DataFrame, order: str = "event", values: list[str] | None = None) -> DataFrame:
@@ -40,8 +35,7 @@ def latest_per_entity(telemetry: DataFrame, order: str = "event", values: list[s
     values = values or SENSORS
     if order == "event":
         rows = telemetry.where(F.col(KEY).isNotNull() & F.col(EVENT_TIME).isNotNull())
-        rows = rows.withColumn("_rank", event_rank())
-        rank = F.col("_rank")
+        rank = event_rank()
         head = [
             F.max(EVENT_TIME).alias(EVENT_TIME),
             F.max_by(F.col("seq"), rank).alias("seq"),
@@ -65,7 +59,7 @@ def latest_row_per_entity(telemetry: DataFrame) -> DataFrame:
     """Per turbine, its whole latest row by (timestamp, seq), values as stored."""
     rows = telemetry.where(F.col(KEY).isNotNull() & F.col(EVENT_TIME).isNotNull())
     others = [c for c in rows.columns if c != KEY]
-    best = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(F.col(EVENT_TIME), F.col("seq")))
+    best = F.max_by(F.struct(*[F.col(c) for c in others]), event_rank())
     return rows.groupBy(KEY).agg(best.alias("r")).select(KEY, *[F.col(f"r.{c}").alias(c) for c in others])
 
 

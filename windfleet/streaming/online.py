@@ -30,9 +30,9 @@ def latest_values(readings: DataFrame, values: list[str] | None = None) -> DataF
     """Per turbine: greatest event time and each value's latest present value (batch or stream)."""
     values = values or FEATURES
     rows = readings.where(F.col(KEY).isNotNull() & F.col(EVENT_TIME).isNotNull())
-    return rows.withColumn("_rank", event_rank()).groupBy(KEY).agg(
+    return rows.groupBy(KEY).agg(
         F.max(EVENT_TIME).alias("event_timestamp"),
-        *[F.max_by(F.col(c), F.when(present(c), F.col("_rank"))).alias(c) for c in values],
+        *[F.max_by(F.col(c), F.when(present(c), event_rank())).alias(c) for c in values],
     )
 
 
