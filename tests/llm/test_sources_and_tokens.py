@@ -116,10 +116,15 @@ def test_language_model_counts_are_exact(spark, monkeypatch, resolution):
     got = {r.doc_id: r for r in ngram_model.score_texts(docs, model, counts).collect()}
     tokens = {i: [*re.findall("[^\x20\x09-\x0d]+", (t or "").lower()), None] for i, t in enumerate(texts)}
     seen = Counter(w for i, own in tokens.items() if i % 10 for w in own)
+    pairs = Counter(pair for i, own in tokens.items() if i % 10 for pair in zip([None, *own], own))
+    followers = Counter(v for v, _ in pairs)
     whole = sum(seen.values()) + 0.1 * (len(seen) + 1)
     for i, own in tokens.items():
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(w in seen for w in own), sum(seen.values()))
         assert math.isclose(got[i].word_score, sum(math.log10((seen[w] + 0.1) / whole) for w in own), rel_tol=1e-9)
+        terms = [(max(pairs[v, w] - 1, 0), followers[v], (seen[w] + 0.1) / whole, seen[v]) for v, w in zip([None, *own], own)]
+        want = sum(math.log10((again + rest * share) / n if n else share) for again, rest, share, n in terms)
+        assert math.isclose(got[i].score, want, rel_tol=1e-9)  # rare pairs and pairs of rare words count too
     held = [i for i in got if i % 10 == 0]
     assert sum(got[i].score for i in held) > sum(got[i].word_score for i in held)
     model, counts = ngram_model.fit_pairs(docs.where("false"))
