@@ -13,7 +13,7 @@ from windfleet.llm import ngram_model
 from windfleet.llm.language_id import fit_languages, identify_languages
 from windfleet.llm.licenses import find_licenses
 from windfleet.llm.packing import best_fit, pack, token_pieces
-from windfleet.llm.source_mix import mix_sources, period_shares, schedule
+from windfleet.llm.source_mix import mix_sources, schedule
 from windfleet.llm.token_lengths import context_limits, token_lengths
 
 ODD_TEXTS = [None, "", " \n", "It's we'll a'sb", "ΣΑΣ é ́a", "½ ²3 12ab34", "<|endoftext|> <|ENDOFTEXT|>", "日本語 👩‍👧", "a\x1cb c\x85d", "x&&& y", "w " * 5000]
@@ -28,16 +28,16 @@ def tokenizer():
         return file.read()
 
 
-def test_schedule_stays_within_one_block(spark):
-    weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 1.9), ("d", 0.1), ("e", 0.0), (None, None)], "source string, weight double")
-    shares = period_shares(weights, 200)
-    share = {r.source: r.share for r in shares.collect()}
-    order = [r.source for r in schedule(shares).orderBy("slot").collect()]
-    assert sorted(share) == ["a", "b", "c", "d"] and len(order) == sum(share.values()) == 200
+def test_schedule_stays_within_one_block_of_the_given_weights(spark):
+    weights = {"a": 0.3, "tiny": 0.00001, **{f"s{i}": 0.69999 / 18 for i in range(18)}}
+    given = spark.createDataFrame([*weights.items(), ("e", 0.0), (None, None)], "source string, weight double")
+    blocks = spark.createDataFrame([(s, math.ceil(w * 5000) + 1) for s, w in weights.items()] + [("e", 5)], "source string, blocks long")
+    slots = {r.slot: r.source for r in schedule(given, blocks, 200).collect()}
+    assert len(slots) == sum(math.ceil(w * 5000) + 1 for w in weights.values()) and set(slots.values()) == set(weights)
     placed = Counter()
-    for slot, source in enumerate(order, 1):
-        placed[source] += 1
-        assert all(abs(placed[s] - share[s] * slot / 200) < 1 for s in share)
+    for slot in range(5000):
+        placed[slots[slot]] += 1
+        assert all(abs(placed[s] - w * (slot + 1)) < 1 + 1e-9 for s, w in weights.items())
 
 
 def test_mix_keeps_every_row_and_its_columns(spark):

@@ -6,8 +6,8 @@ released at slot floor((k - 1) / w) and due by slot ceil(k / w). Giving every sl
 released block that is due earliest keeps each source within one block of its share of the
 slots passed, at every point of the mix.
 
-Shares are rounded to whole slots of a period, after which the schedule repeats, so one
-period is scheduled and joined to all blocks.
+Releases and deadlines follow from the exact weights, however long the mix is. A source
+that has ended needs no more slots, so the schedule has one step for each block there is.
 """
 
 from __future__ import annotations
@@ -20,57 +20,49 @@ from windfleet.llm.tables import stored
 SLICES = 1024
 
 
-def period_shares(weights: DataFrame, period: int) -> DataFrame:
-    """``(source, share)``: whole slots per period for the sources with a weight above 0.
+def _earliest_deadline_first(sources: Column, run: int) -> Column:
+    """Runs of ``(slot, due, at, block)``: the slot of every block of ``sources(gap, blocks)``.
 
-    Every source gets a slot; the rest are dealt by largest remainder. A period has at
-    least ``period`` slots, and at least ten for each source.
+    ``at`` is the source's position. Runs of bounded length spare copying all slots at each step.
     """
-    weights = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
-    every = Window.partitionBy()
-    slots = F.greatest(F.lit(period).cast("long"), 10 * F.count("*").over(every))
-    exact = F.col("weight") / F.sum("weight").over(every) * (slots - F.count("*").over(every))
-    dealt = weights.select("source", slots.alias("slots"), exact.alias("exact")).withColumn("whole", F.floor("exact"))
-    left = F.col("slots") - F.count("*").over(every) - F.sum("whole").over(every)
-    order = Window.orderBy((F.col("whole") - F.col("exact")), "source")
-    return dealt.withColumn("left", left).select(
-        "source", (F.col("whole") + 1 + (F.row_number().over(order) <= F.col("left")).cast("long")).alias("share")
-    )
+    block = "struct<slot:bigint,due:bigint,at:int,block:bigint>"
+    zero = F.lit(0).cast("long")
+    total = F.aggregate(sources, zero, lambda n, source: n + source["blocks"])
 
+    def step(state: Column, _: Column) -> Column:
+        def waiting(source: Column, at: Column) -> Column:
+            placed = F.get(state["placed"], at)
+            slot = F.greatest(state["free"], F.floor(placed * source["gap"]))
+            due = F.ceil((placed + 1) * source["gap"])
+            return F.when(placed < source["blocks"], F.struct(slot.alias("slot"), due.alias("due"), at.alias("at"), (placed + 1).alias("block")))
 
-def _earliest_deadline_first(shares: Column) -> Column:
-    """For each slot of a period, which source (by position in ``shares``) places which block."""
-    slots = F.aggregate(shares, F.lit(0).cast("long"), lambda total, share: total + share)
-    start = F.struct(
-        F.transform(shares, lambda _: F.lit(0).cast("long")).alias("placed"),
-        F.array().cast("array<struct<due:bigint,at:int,turn:bigint>>").alias("slots"),
-    )
+        def place(first: Column) -> Column:
+            placed = F.transform(state["placed"], lambda n, at: n + (at == first["at"]).cast("long"))
+            return F.struct((first["slot"] + 1).alias("free"), placed.alias("placed"), F.array_append(state["slots"], first).alias("slots"))
 
-    def step(state: Column, slot: Column) -> Column:
-        def due(placed: Column, at: Column) -> Column:
-            share = F.get(shares, at)
-            released = (placed < share) & (F.floor(placed * slots / share) <= slot)
-            block = F.struct(F.ceil((placed + 1) * slots / share).alias("due"), at.alias("at"), (placed + 1).alias("turn"))
-            return F.when(released, block)
+        return F.get(F.transform(F.array(F.array_min(F.transform(sources, waiting))), place), 0)
 
-        def place(next_block: Column) -> Column:
-            placed = F.transform(state["placed"], lambda n, at: n + (at == next_block["at"]).cast("long"))
-            return F.struct(placed.alias("placed"), F.array_append(state["slots"], next_block).alias("slots"))
+    def next_run(state: Column, done: Column) -> Column:
+        start = F.struct(state["free"].alias("free"), state["placed"].alias("placed"), F.array().cast(f"array<{block}>").alias("slots"))
+        steps = F.sequence(done + 1, F.least(done + run, total))
 
-        return F.get(F.transform(F.array(F.array_min(F.transform(state["placed"], due))), place), 0)
+        def close(end: Column) -> Column:
+            return F.struct(end["free"].alias("free"), end["placed"].alias("placed"), F.array_append(state["runs"], end["slots"]).alias("runs"))
 
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), slots - 1), start, step, lambda state: state["slots"])
+        return F.aggregate(steps, start, step, close)
 
+    start = F.struct(zero.alias("free"), F.transform(sources, lambda _: zero).alias("placed"), F.array().cast(f"array<array<{block}>>").alias("runs"))
+    return F.aggregate(F.sequence(zero, total - 1, F.lit(run).cast("long")), start, next_run, lambda state: state["runs"])
 
-def schedule(shares: DataFrame) -> DataFrame:
-    """``(source, turn, slot, share, slots)``: the slot of each source's turn in one period."""
-    row = shares.agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("sources"))
-    row = row.where(F.size("sources") > 0).withColumn("order", _earliest_deadline_first(F.col("sources.share")))
-    each = row.select("sources", F.size("order").cast("long").alias("slots"), F.posexplode("order").alias("slot", "block"))
-    source = F.get("sources", F.col("block.at"))
-    return each.select(
-        source["source"].alias("source"), F.col("block.turn").alias("turn"), F.col("slot").cast("long").alias("slot"), source["share"].alias("share"), "slots"
-    )
+
+def schedule(weights: DataFrame, blocks: DataFrame, run: int = 1000) -> DataFrame:
+    """``(source, block, slot)`` for all ``blocks(source, blocks)`` of sources with a weight above 0."""
+    weights = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
+    gaps = weights.select("source", (F.sum("weight").over(Window.partitionBy()) / F.col("weight")).alias("gap"))
+    row = gaps.join(blocks.where("blocks > 0"), "source").agg(F.sort_array(F.collect_list(F.struct("source", "gap", "blocks"))).alias("sources"))
+    runs = row.where(F.size("sources") > 0).select("sources", F.explode(_earliest_deadline_first(F.col("sources"), run)).alias("run"))
+    each = runs.select("sources.source", F.explode("run").alias("next"))
+    return each.select(F.get("source", F.col("next.at")).alias("source"), "next.block", "next.slot")
 
 
 def mix_sources(
@@ -83,8 +75,9 @@ def mix_sources(
     ``flatten``, which lifts small sources. Adds ``mix_block`` (from 1 in each source),
     ``mix_slot`` (from 0) and ``mix_place`` (characters of the source before the row),
     replacing columns of these names; sorting by slot and place gives the mix. Where a
-    source ends, its later slots stay empty and the others go on in proportion. A null
-    source counts as the source '', and a text's volume is its characters and one more.
+    source ends, its later slots stay empty or go to others that are due. A null source
+    counts as the source '', and a text's volume is its characters and one more. Slots are
+    computed in runs of ``period`` blocks, which does not change them.
     """
     docs = docs.drop("mix_block", "mix_slot", "mix_place")
     volume = F.coalesce(F.length(F.col("text").cast("string")), F.lit(0)).cast("long") + 1
@@ -106,11 +99,9 @@ def mix_sources(
         weights = totals.groupBy(F.col("_source").alias("source")).agg(F.pow(F.sum("total"), F.lit(flatten)).alias("weight"))
     else:
         weights = weights.select(F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.col("weight").cast("double"))
-    turns = stored(schedule(period_shares(weights, period)), "schedule").withColumnsRenamed(
-        {"source": "_source", "turn": "_turn", "slot": "_slot", "share": "_share", "slots": "_slots"}
+    blocks = totals.groupBy(F.col("_source").alias("source")).agg(F.ceil(F.sum("total") / block_chars).alias("blocks"))
+    slots = stored(schedule(weights, blocks, period), "schedule").select(
+        F.col("source").alias("_source"), F.col("block").alias("mix_block"), F.col("slot").alias("mix_slot")
     )
-    placed = placed.join(turns.where("_turn = 1").select("_source", "_share"), "_source", "left")
-    placed = placed.withColumn("_turn", F.pmod(F.col("mix_block") - 1, F.col("_share")) + 1)
-    slot = F.floor((F.col("mix_block") - 1) / F.col("_share")) * F.col("_slots") + F.col("_slot")
-    mixed = placed.join(turns.drop("_share"), ["_source", "_turn"], "left").withColumn("mix_slot", slot)
+    mixed = placed.join(slots, ["_source", "mix_block"], "left")
     return mixed.select(*(docs[c] for c in docs.columns), "mix_block", "mix_slot", "mix_place")
