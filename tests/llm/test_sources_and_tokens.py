@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from windfleet.llm import ngram_model
 from windfleet.llm.language_id import fit_languages, identify_languages
-from windfleet.llm.licenses import find_licenses
+from windfleet.llm.licenses import BSD, BSD_CLAUSES, find_licenses
 from windfleet.llm.packing import best_fit, pack, token_pieces
 from windfleet.llm.source_mix import mix_sources, schedule
 from windfleet.llm.token_lengths import context_limits, token_lengths
@@ -107,6 +107,19 @@ def test_license_notices_are_found_in_place(spark):
     assert [r.dice for r in found] == [1, 6 / 7] and all(r.passage == texts[0][r.start : r.end] for r in found)
 
 
+def test_license_notices_of_near_neighbours_get_their_own_name(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    kinds = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+    texts = {name: "This program is free software; " + gnu.format(*kind) for name, kind in kinds.items()}
+    texts["BSD-2-Clause"] = f"{BSD}:\n1. {BSD_CLAUSES}\n\nTHIS SOFTWARE IS PROVIDED BY THE AUTHOR"
+    texts["BSD-3-Clause"] = (
+        f"{BSD}:\n1. {BSD_CLAUSES}\n3. Neither the name of the company nor the names of its contributors may be used to endorse or"
+        " promote products derived from this software without specific prior written permission.\nTHIS SOFTWARE IS PROVIDED BY"
+    )
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+
+
 @pytest.mark.parametrize("resolution", [1 << 20, 64])
 def test_language_model_counts_are_exact(spark, monkeypatch, resolution):
     monkeypatch.setattr(ngram_model, "RESOLUTION", resolution)

@@ -19,7 +19,18 @@ from pyspark.sql import functions as F
 from windfleet.llm.words import chunks, scramble, words
 from windfleet.session import ship_package
 
-# Usual notices, by SPDX identifier.
+GNU = [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met"
+)
+BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following"
+    " disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the"
+    " following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+
+# Usual notices and the openings of full licence texts, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
@@ -35,18 +46,43 @@ NOTICES = [
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance"
         " with the License. You may obtain a copy of the License at",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
-        " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any"
-        " later version.",
+    *(
+        (name, f"This {work} is licensed under the GNU {kind}General Public License, version {version}.")
+        for name, kind, version in GNU
+        for work in ("work", "program")
+    ),
+    *(
+        (
+            name,
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General"
+            f" Public License as published by the Free Software Foundation, either version {version} of the License, or (at your"
+            " option) any later version.",
+        )
+        for name, kind, version in GNU
+    ),
+    *(
+        (name, f"GNU {kind}GENERAL PUBLIC LICENSE Version {version}, {day} Copyright (C) {day[-4:]} Free Software Foundation, Inc.")
+        for (name, kind, version), day in zip(GNU, ("June 1991", "29 June 2007", "February 1999", "29 June 2007", "19 November 2007"), strict=True)
     ),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    # The opening alone does not tell the two apart; their clauses do.
+    ("BSD-2-Clause OR BSD-3-Clause", BSD),
+    ("BSD-2-Clause", f"{BSD}: {BSD_CLAUSES} This software is provided by the copyright holders and contributors"),
     (
         "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-        " following conditions are met",
+        f"{BSD}: {BSD_CLAUSES} Neither the name of the copyright holder nor the names of its contributors may be used to endorse"
+        " or promote products derived from this software without specific prior written permission.",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+        " provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -98,7 +134,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = NOTICES, l
 
     Gives ``doc_id, license, dice``, and the passage: its characters from ``start`` up to
     ``end``, and ``passage`` itself. Where notices of several templates overlap, the one that
-    matches best is returned, then the longest. Null texts and texts without a notice give
+    shares most word pairs is returned, then the one that matches best: so a short opening that
+    several licences have never hides the clauses that tell them apart. Null texts and texts without a notice give
     no row; templates of fewer than two words match nothing.
     """
     ship_package(docs.sparkSession)
@@ -124,9 +161,10 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = NOTICES, l
                     for name, template in known:
                         mine = np.array([p in template for p in own.tolist()])
                         for dice, a, b in _passages(hit[mine], own[mine].tolist(), template, least):
-                            matches.append((-dice, a - b, a, b, name))
+                            shared = round(dice * (template.total() + b - a + 1) / 2)
+                            matches.append((-shared, -dice, a, b, name))
                     taken: list[tuple[int, int]] = []
-                    for dice, _, a, b, name in sorted(matches):
+                    for _, dice, a, b, name in sorted(matches):
                         if all(b < x or a > y for x, y in taken):
                             taken.append((a, b))
                             before = raw[bounds[i] : w.begin[a]].tobytes().decode("utf-8")
