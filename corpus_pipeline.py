@@ -17,6 +17,8 @@ from windfleet.llm.queries import table, word_tokenizer
 from windfleet.llm.source_mix import mix_sources
 from windfleet.llm.tables import stored
 
+BLOCK_CHARS = 100_000
+
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id the verdicts keep, one for each id; rows without an id stay."""
@@ -41,12 +43,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the documents in the order of the mix, small sources lifted."""
-    return mix_sources(docs).orderBy(F.asc_nulls_last("mix_slot"), "mix_place").select(docs.columns)
+    """Give the documents their ``place`` in the mix, small sources lifted."""
+    place = F.col("mix_slot") * BLOCK_CHARS + F.col("mix_place") % BLOCK_CHARS
+    return mix_sources(docs, block_chars=BLOCK_CHARS).select(*docs.columns, place.alias("place")).orderBy("place")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of up to 2048."""
+    """Place every document's tokens in sequences of up to 2048, in the order of the mix."""
     return pack(token_pieces(docs, word_tokenizer(), most=2048).drop("ids"), tokens=2048)
 
 

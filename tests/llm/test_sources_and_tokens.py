@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from windfleet.llm import ngram_model
+from windfleet.llm import ngram_model, packing
 from windfleet.llm.language_id import fit_languages, identify_languages
 from windfleet.llm.licenses import BSD, BSD_CLAUSES, find_licenses
 from windfleet.llm.packing import best_fit, pack, token_pieces
@@ -95,6 +95,14 @@ def test_best_fit_refuses_what_no_sequence_holds():
         best_fit(np.array([101]), (100, 4, 10**6))
 
 
+def test_sequences_follow_the_order_of_places(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    rows = [(i * 37 % 400, 0, 10 + i % 7, i) for i in range(400)]
+    got = pack(spark.createDataFrame(rows, "doc_id long, piece int, length long, place long"), tokens=64).toPandas()
+    places = got.groupby("sequence_id").place
+    assert len(got) == 400 and places.mean().is_monotonic_increasing and (places.max() - places.min()).max() < 50
+
+
 def test_license_notices_are_found_in_place(spark):
     notice = "Released under the\nMIT Licence, see below. Licensed under the Apache License, Version 2.0!"
     texts = [f"é start. {notice} more text", "the license of the house", None, "", "Licensed"]

@@ -6,8 +6,9 @@ that fit in every respect, the one that leaves the smallest residual: the weight
 what remains of the capacities. Then the next sequence is opened.
 
 What a piece needs depends on its length alone, so the choice is among lengths, not pieces:
-a few thousand at most, whatever the number of pieces. Pieces are dealt at random into
-groups large enough for the last, partly filled sequence of each not to matter.
+a few thousand at most, whatever the number of pieces. Pieces are dealt into groups large
+enough for the last, partly filled sequence of each not to matter: at random, or where
+documents have a ``place``, by neighbourhood, so that sequences follow the documents' order.
 """
 
 from __future__ import annotations
@@ -32,10 +33,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = 2048, end_id: int
 
     ``tokenizer`` is the content of a tokenizer file (see ``tokens.WordEncoder``). A text's
     ids end with ``end_id``; those of a null or empty text are only that. Longer ones are cut
-    into pieces of ``most`` tokens. ``ids`` holds unsigned 32-bit little-endian integers.
+    into pieces of ``most`` tokens. ``ids`` holds unsigned 32-bit little-endian integers. A
+    column ``place`` of ``docs`` passes through.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    own = ["doc_id", *(c for c in docs.columns if c == "place")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shared.value).encode
@@ -53,12 +56,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = 2048, end_id: int
                 data = pa.Array.from_buffers(
                     pa.binary(), len(owner), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ended)]
                 )
-                doc = batch.column("doc_id").take(pa.array(owner + rows.start))
-                columns = [doc, pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), data]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids"])
+                docs_of = [batch.column(c).take(pa.array(owner + rows.start)) for c in own]
+                columns = [*docs_of, pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), data]
+                yield pa.RecordBatch.from_arrays(columns, names=[*own, "piece", "start", "length", "ids"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.select(*(F.col(c).cast("long").alias(c) for c in own), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(cut, "".join(f"{c} long, " for c in own) + "piece int, start long, length long, ids binary")
 
 
 def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,20 +95,32 @@ def pack(pieces: DataFrame, tokens: int = 2048, documents: int | None = None, at
 
     Without a limit on documents or attention cost, tokens alone bound a sequence. Every
     piece is placed, and a sequence has no gaps. All columns pass through; those of the two
-    names are replaced.
+    names are replaced. With a column ``place``, sequences are filled from neighbours and
+    numbered in its order.
     """
     ship_package(pieces.sparkSession)
     capacity = (tokens, documents or tokens, attention or tokens**2)
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     groups = max(1, round(pieces.count() / GROUP_PIECES))
+    ordered = "place" in pieces.columns
 
     def place(group: pa.Table) -> pa.Table:
-        order = np.lexsort([group.column(c).to_numpy(zero_copy_only=False) for c in ("piece", "doc_id", "length")])
-        group = group.take(pa.array(order))
+        keys = [group.column(c).to_numpy(zero_copy_only=False) for c in ("piece", "doc_id", "length")]
+        if ordered:
+            keys.insert(2, -group.column("place").to_numpy())  # of equal lengths, the last is taken first
+        group = group.take(pa.array(np.lexsort(keys)))
         sequence, offset = best_fit(group.column("length").to_numpy(), capacity)
+        if ordered:
+            middle = np.bincount(sequence, group.column("place").to_numpy()) / np.bincount(sequence)
+            sequence = np.argsort(np.argsort(middle, kind="stable"))[sequence]
         sequence += group.column("_group")[0].as_py() << 40
         return group.drop_columns("_group").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
+    if ordered:
+        pieces = pieces.withColumn("place", F.coalesce("place", F.lit(0)))
+        ends = pieces.agg(F.coalesce(F.min("place"), F.lit(0)).alias("first"), F.coalesce(F.max("place"), F.lit(0)).alias("last")).first()
+        group = F.floor((F.col("place") - ends["first"]) / F.lit((ends["last"] - ends["first"] + 1) / groups))
+    dealt = pieces.withColumn("_group", group.cast("long"))
     return dealt.groupBy("_group").applyInArrow(place, f"{fields}, sequence_id long, offset long")
