@@ -38,8 +38,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _kept(docs, near_duplicates(docs))
+    """Keep one document of each group of near copies, which share 80 % of their runs of five words."""
+    return _kept(docs, near_duplicates(docs, percent=80))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import pytest
 
+from corpus_pipeline import without_near_copies
 from windfleet.llm import near_duplicates as near
 from windfleet.llm.exact_duplicates import exact_duplicates
 
@@ -67,6 +68,15 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
     assert all(r.kept == (i == want[i]) for i, r in got.items())
 
 
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    text = _base(7, 104)  # 100 runs of five words
+    rows = [(1, " ".join(text)), (2, " ".join(text[:45] + ["other"] + text[46:] + [f"more{i}" for i in range(12)]))]
+    a, b = (_shingles(t) for _, t in rows)
+    assert 0.8 <= len(a & b) / len(a | b) < 0.85
+    assert [r.doc_id for r in without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()] == [1]
+    assert all((1 - (p / 100) ** near.band_rows(p)) ** near.BANDS < 1e-5 for p in (80, 85, 90))
+
+
 def test_near_duplicates_of_odd_rows(spark):
     text = " ".join(_base(5, 30))
     docs = spark.createDataFrame([(None, text), (7, text), (7, text), (3, text)], "doc_id long, text string")

@@ -14,12 +14,14 @@ linked documents, directly or through others, form one component.
    component are compared with all its blocks. Sets already connected are not compared
    again, and a block returns one row per set, never its pairs.
 
-Two sets linked at 85 % share no bucket with a chance of about 3 in a million.
+Bands have as many rows as keep the chance that two linked sets share no bucket below
+``MISSED``: 8 at 85 %, 6 at 80 %.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -32,7 +34,7 @@ from windfleet.llm.words import chunks, runs, scramble, words
 from windfleet.session import ship_package
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 40, 8
+BANDS, MOST_ROWS, MISSED = 40, 8, 6e-6
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 2_000_000
 PRINT_SCHEMA = "doc_id long, n_shingles long, digest binary, bands array<long>"
 
@@ -40,10 +42,15 @@ _SCATTER = 0x9E3779B1  # odd: multiplying by it permutes the ring, and turns a s
 _RANK = np.uint32(0x85EBCA77)
 
 
-def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+def band_rows(percent: int) -> int:
+    """The rows of a band for sets that share at least ``percent`` of their shingles."""
+    return max((r for r in range(1, MOST_ROWS + 1) if (1 - (percent / 100) ** r) ** BANDS <= MISSED), default=1)
+
+
+def signatures(shingles: np.ndarray, first: np.ndarray, rows: int) -> np.ndarray:
     """MinHash coordinates, one column for each non-empty set ``first[i]:first[i + 1]``."""
     places = (shingles >> np.uint64(32)).astype(np.uint32) * np.uint32(_SCATTER)
-    out = np.empty((BANDS * ROWS, len(first) - 1), dtype=np.uint32)
+    out = np.empty((BANDS * rows, len(first) - 1), dtype=np.uint32)
     for k in range(len(out)):
         rank = places + np.uint32(k * _SCATTER % 2**32)
         rank ^= rank >> np.uint32(15)
@@ -56,8 +63,9 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
     """One 64-bit key per set and band."""
     keys = np.zeros((coordinates.shape[1], BANDS), dtype=np.uint64)
     keys += np.arange(1, BANDS + 1, dtype=np.uint64)
-    for row in range(ROWS):
-        keys = scramble(keys ^ coordinates[row::ROWS].T.astype(np.uint64))
+    rows = len(coordinates) // BANDS
+    for row in range(rows):
+        keys = scramble(keys ^ coordinates[row::rows].T.astype(np.uint64))
     return keys.view(np.int64)
 
 
@@ -68,14 +76,14 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[slice, list[np.ndarray]]]:
         yield rows, [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
 
 
-def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prints(batches: Iterator[pa.RecordBatch], band: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, sets in shingle_sets(batch.column("text")):
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
             keys = np.zeros((0, BANDS), dtype=np.int64)
             if len(full):
-                keys = band_keys(signatures(np.concatenate(sets), np.r_[0, np.cumsum(sizes[full])]))
+                keys = band_keys(signatures(np.concatenate(sets), np.r_[0, np.cumsum(sizes[full])], band))
             offsets = np.r_[0, np.cumsum((sizes > 0) * BANDS)]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -182,7 +190,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    prints = stored(docs.mapInArrow(_prints, PRINT_SCHEMA), "prints")
+    prints = stored(docs.mapInArrow(partial(_prints, band=band_rows(percent)), PRINT_SCHEMA), "prints")
     named = prints.where("doc_id is not null and n_shingles > 0")
     nodes = named.groupBy("digest").agg(F.min("doc_id").alias("node"))
     holders = named.join(nodes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi")
