@@ -49,8 +49,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of up to 2048, in the order of the mix."""
-    return pack(token_pieces(docs, word_tokenizer(), most=2048).drop("ids"), tokens=2048)
+    """Put every document's tokens, ``ids``, in sequences of up to 2048, in the order of the mix."""
+    return pack(token_pieces(docs, word_tokenizer(), most=2048), tokens=2048)
 
 
 STAGES = [

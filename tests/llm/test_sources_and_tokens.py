@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from windfleet.llm import ngram_model, packing
 from windfleet.llm.language_id import fit_languages, identify_languages
 from windfleet.llm.licenses import BSD, BSD_CLAUSES, find_licenses
@@ -82,6 +83,13 @@ def test_pieces_hold_the_tokenizer_s_ids(spark, tokenizer):
         assert r.n_longer == sum(n > r.context_limit for n in own)
 
 
+def test_pipeline_returns_the_tokens_of_its_sequences(spark, tokenizer):
+    docs = spark.createDataFrame([(i, f"text {i}", "ab"[i % 2]) for i in range(9)], "doc_id long, text string, source string")
+    got = corpus_pipeline.packed(spark, corpus_pipeline.mixed(spark, docs, ""), "").collect()
+    want = {i: Tokenizer.from_str(tokenizer).encode(f"text {i}", add_special_tokens=False).ids + [0] for i in range(9)}
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in got} == want
+
+
 def test_best_fit_respects_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 100, 500)
     sequence, _ = best_fit(lengths, (100, 4, 9900))
