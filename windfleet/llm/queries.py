@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windfleet.llm.collocations import collocations
 from windfleet.llm.exact_duplicates import exact_duplicates as _exact
 from windfleet.llm.language_id import fit_languages, identify_languages
 from windfleet.llm.licenses import find_licenses
 from windfleet.llm.near_duplicates import near_duplicates as _near
+from windfleet.llm.nearest_vectors import nearest_vectors as _nearest
 from windfleet.llm.ngram_model import fit_pairs, score_texts
 from windfleet.llm.packing import pack, token_pieces
 from windfleet.llm.quality_model import fit_quality, score_quality
@@ -106,3 +108,14 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", F.col("word_score").alias("base_score"), "score"
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all vectors for every 20th vector."""
+    vectors = table(spark, data_dir, "embeddings")
+    return _nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return collocations(table(spark, data_dir, "documents"))
