@@ -35,7 +35,7 @@ LEAST, LONGEST, FIRST, COVERED_PERCENT = 30, 4, 2000, 80
 SAMPLED, LEAST_SAMPLED = 1 / 16, 2
 MOST_FILTER_WORDS = 22  # as a power of two: 32 MB
 SCORE_ONE = 2_000_000
-CHUNK_BYTES, BUFFERED = 1 << 22, 8_000_000
+CHUNK_BYTES, BUFFERED = 1 << 20, 3_000_000
 SALTS = 64
 
 _PLAIN = np.arange(256, dtype=np.uint8)
