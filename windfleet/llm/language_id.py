@@ -172,5 +172,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         columns = [pa.array(languages, pa.string()), pa.array(chances, pa.float64()), pa.array(accepted, pa.bool_())]
         return pa.StructArray.from_arrays(columns, names=["lang_pred", "lang_score", "lang_accepted"])
 
-    found = docs.withColumn("_language", language(F.col("text").cast("string")))
-    return found.select(*(found[c] for c in docs.columns), "_language.*")
+    rows = docs.select(F.struct("*").alias("row"), language(F.col("text").cast("string")).alias("language"))
+    return rows.select("row.*", "language.*")

@@ -64,6 +64,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = 2048, end_id: int
     return texts.mapInArrow(cut, "".join(f"{c} long, " for c in own) + "piece int, start long, length long, ids binary")
 
 
+def pack_tokens(docs: DataFrame, tokenizer: str, tokens: int = 2048) -> DataFrame:
+    """The pieces of ``docs(doc_id, text)`` with their ``ids`` and their places in packed sequences.
+
+    Only the pieces' lengths are packed; the tokens join their places afterwards.
+    """
+    pieces = token_pieces(docs, tokenizer, most=tokens).withColumn("piece_key", F.monotonically_increasing_id())
+    pieces = stored(pieces, "tokens")
+    places = pack(pieces.drop("ids"), tokens=tokens)
+    return places.join(pieces.select("piece_key", "ids"), "piece_key").drop("piece_key")
+
+
 def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int]) -> tuple[np.ndarray, np.ndarray]:
     """For each piece its sequence, from 0, and the tokens before it there."""
     needs, which = np.unique(lengths, return_inverse=True)

@@ -82,8 +82,7 @@ def mix_sources(
     docs = docs.drop("mix_block", "mix_slot", "mix_place")
     volume = F.coalesce(F.length(F.col("text").cast("string")), F.lit(0)).cast("long") + 1
     rows = (
-        docs.withColumn("_source", F.coalesce(F.col("source").cast("string"), F.lit("")))
-        .withColumn("_volume", volume)
+        docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"), volume.alias("_volume"))
         .withColumn("_order", F.xxhash64("doc_id", "_volume"))
         .withColumn("_slice", F.pmod("_order", F.lit(SLICES)))
     )
@@ -104,4 +103,4 @@ def mix_sources(
         F.col("source").alias("_source"), F.col("block").alias("mix_block"), F.col("slot").alias("mix_slot")
     )
     mixed = placed.join(slots, ["_source", "mix_block"], "left")
-    return mixed.select(*(docs[c] for c in docs.columns), "mix_block", "mix_slot", "mix_place")
+    return mixed.select("row.*", "mix_block", "mix_slot", "mix_place")
