@@ -196,7 +196,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     holders = named.join(nodes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi")
     members = holders.select(F.col("doc_id").alias("node"), F.explode("bands").alias("key"))
     buckets = members.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    shared = members.join(buckets.where("leader < last"), "key").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    led = members.join(buckets.where("leader < last"), "key").groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+    # A set ties itself and its other leaders to the first of them; most sets of a cluster have the same ones.
+    tied = F.explode(F.array_append("leaders", F.col("node")))
+    shared = led.select(tied.alias("a"), F.array_min("leaders").alias("b")).where("a <> b").distinct()
     clusters = connected_components(shared).select("node", F.col("component").alias("cluster"))
 
     texts = docs.join(clusters, docs["doc_id"] == clusters["node"]).select("node", "cluster", "text")
