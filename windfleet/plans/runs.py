@@ -225,7 +225,7 @@ def labelled_readings_scan(spark, data_dir):
 
 
 def _loaded_table(spark, data_dir, batches: int = 1) -> TelemetryTable:
-    t = TelemetryTable(spark, fresh_dir(spark, "lakehouse")).create(recreate=True)
+    t = TelemetryTable.fresh(spark, fresh_dir(spark, "lakehouse"))
     rows = table(spark, data_dir, "telemetry").select(*TELEMETRY_COLUMNS)
     parts = rows.randomSplit([1.0] * batches, seed=42) if batches > 1 else [rows]
     for part in parts:
@@ -250,6 +250,15 @@ def table_info(spark, data_dir):
     return _loaded_table(spark, data_dir).info()
 
 
+def telemetry_compact(spark, data_dir):
+    """The nightly upkeep after many small appends; its report is written to the shared folder."""
+    t = _loaded_table(spark, data_dir, batches=8)
+    done = t.compact()
+    t.remove_replaced()
+    deliver(spark, "compaction-reports", files=spark.createDataFrame([done]))
+    return t.scan(view=None)
+
+
 def raw_file_kpi(spark, data_dir):
     t = _loaded_table(spark, data_dir)
     return kpi.raw_file_kpi(_glob(spark, t.data_location()))
@@ -291,7 +300,7 @@ def stream_source(spark, data_dir):
 def _ingested(spark, data_dir):
     landing = _landed_wire(spark, data_dir)
     root = fresh_dir(spark, "ingest")
-    t = TelemetryTable(spark, f"{root}/warehouse").create(recreate=True)
+    t = TelemetryTable.fresh(spark, f"{root}/warehouse")
     q = ING.start_ingest(
         _stream(spark, landing), t, f"{root}/rejects", f"{root}/state", f"{root}/checkpoint", trigger={"availableNow": True}
     )
@@ -313,7 +322,7 @@ def bounded_run(spark, data_dir):
     """Two runs on one checkpoint: 2 micro-batches (or fewer, if there are no more), then a restart that drains the rest."""
     landing = _landed_wire(spark, data_dir)
     root = fresh_dir(spark, "ingest")
-    t = TelemetryTable(spark, f"{root}/warehouse").create(recreate=True)
+    t = TelemetryTable.fresh(spark, f"{root}/warehouse")
     args = (t, f"{root}/rejects", f"{root}/state", f"{root}/checkpoint")
     small = wire_stream(spark, landing, batch_size=STREAM_FILE_ROWS, rows_per_file=STREAM_FILE_ROWS)
     ING.run_until_done(ING.start_ingest(small, *args, max_batches=2, trigger={"availableNow": True}))

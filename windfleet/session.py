@@ -65,6 +65,16 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, such as a marker."""
+    hpath, fs = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     """(path, modification time in ms) of the visible files directly inside ``folder``."""
     hpath, fs = _fs(spark, folder)
