@@ -10,6 +10,7 @@ from windfleet.functions.features import SERVING, TRAINING, add_features
 from windfleet.operators.boosting import SoftmaxBoosting, SoftmaxParams
 from windfleet.operators.evaluation import balanced_weights, classification_report, confusion_matrix
 from windfleet.operators.model import BoostingParams, MaintenanceModel, score_with_labels, train_classifier
+from windfleet.plans import runs
 from windfleet.plans.jobs import feature_importance_table
 
 FEW = BoostingParams(rounds=8, depth=4)
@@ -102,9 +103,22 @@ def test_softmax_boosting(labelled):
         assert other.to_json() != m.to_json(), change
 
 
-def test_gathered_and_distributed_softmax_fits_agree(labelled):
+def test_blocks_do_not_change_the_softmax_model(labelled):
     train = labelled.where("split = 'train'")
-    params = SoftmaxParams(rounds=2, depth=2, max_bins=16)
-    near, far = (SoftmaxBoosting(params, gather_rows=n).fit(train) for n in (10**6, 0))
-    assert near.loss_history[2] == pytest.approx(far.loss_history[2], rel=1e-6)
-    assert [t.feature for r in near.trees for t in r] == [t.feature for r in far.trees for t in r]
+    params = SoftmaxParams(rounds=4, depth=3, max_bins=16, checkpoint_every=2)
+    whole, split = (SoftmaxBoosting(params, rows_per_task=n).fit(train) for n in (10**6, 300))
+    assert whole.to_json() == split.to_json()
+    assert whole.loss_history == pytest.approx(split.loss_history)
+
+
+def test_trained_model_of_the_jobs(spark, sf001, labelled):
+    """The model that the jobs register: 300 rounds, its quality, importance and reload."""
+    test = labelled.where("split = 'test'")
+    model = runs.trained_model(spark, sf001)
+    assert len(model.trees) == 300
+    scored = score_with_labels(model, test)
+    assert _macro_recall(scored.join(test.select("row_seq", F.col("Maintenance_Label").alias("label")), "row_seq")) >= 0.75
+    importance = feature_importance_table(spark, model).collect()
+    assert len(importance) == 13 and sum(r.pct for r in importance) == pytest.approx(100.0)
+    again = runs.model_roundtrip(spark, sf001)
+    assert again.exceptAll(scored.select(again.columns)).count() == 0 and again.count() == test.count()

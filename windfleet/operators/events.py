@@ -181,6 +181,20 @@ def decode_rejects_summary(wire: DataFrame) -> DataFrame:
     return counted.withColumn("messages", total).where("field <> ''").select("day", "source", "field", "rejects", "messages")
 
 
+def repair_rejects(rejects: DataFrame) -> DataFrame:
+    """The typed telemetry rows of rejects (see ``decode_rejects``) whose only fault is notation.
+
+    Repaired are a turbine's ``WT-`` prefix and ``.0`` suffix, and sensors with a decimal comma
+    or full-width digits and points; times never are. One row per message.
+    """
+    fields = F.from_json("raw", ", ".join(f"`{f}` string" for f in WIRE_FIELDS))
+    messages = rejects.select("event_id", fields.alias("fields")).select("event_id", "fields.*")
+    full_width = "".join(map(chr, range(0xFF10, 0xFF1A))) + "\uff0e"
+    repaired = {c: F.translate(F.col(c), "," + full_width, ".0123456789.") for c in SENSORS}
+    repaired[KEY] = F.regexp_replace(F.regexp_replace(ascii_trim(F.col(KEY)), "^WT-", ""), r"\.0\z", "")
+    return decode_events(messages.withColumns(repaired)).dropDuplicates(["seq"])
+
+
 def select_sensors(readings: DataFrame, id_col: str = "row_seq") -> DataFrame:
     """The id, key and 8 sensors; fails naming every missing column; drops the label."""
     require_columns(readings.columns, [KEY] + SENSORS, "readings")

@@ -30,8 +30,11 @@ def validate_readings(submitted: DataFrame, body_col: str = "body", id_col: str
     # As the only item of a list, a body with anything before or after its object doesn't parse.
     listed = F.concat(F.lit("["), F.col(body_col), F.lit("]"))
     parsed = F.from_json(listed, _BODY_SCHEMA, {"allowSingleQuotes": "false"})
+    # What could follow the object inside a list can't follow it inside an object, and the other way round.
+    named = F.concat(F.lit('{"body":'), F.col(body_col), F.lit("}"))
+    whole = F.from_json(named, "body string, broken string", {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"})
     bare = F.btrim(F.col(body_col), F.lit(" \t\r\n"))
-    one = bare.startswith("{") & bare.endswith("}") & (F.size(parsed) == 1)
+    one = bare.startswith("{") & bare.endswith("}") & (F.size(parsed) == 1) & whole["broken"].isNull()
     staged = submitted.select(F.col(id_col), F.when(one, F.get(parsed, 0)).alias("_p"))
     is_object = F.col("_p").isNotNull()
     values, flags = {}, []

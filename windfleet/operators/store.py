@@ -29,6 +29,7 @@ from windfleet.schema import (
     require_columns,
 )
 
+ROWS_PER_TASK = 1_000_000
 TIMELINE_START = datetime(2024, 1, 1)
 
 
@@ -141,6 +142,27 @@ def latest_feature_rows(history: DataFrame) -> DataFrame:
     )
 
 
+def meet(requests: DataFrame, online: DataFrame, how: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``requests`` joined with the ``online`` row of their turbine, whose key is named ``_k``.
+
+    A turbine that is asked for more than ``rows_per_task`` times is dealt into parts, and its
+    online row is copied to each, so no task gets all of its requests.
+    """
+    asked = requests.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("_hot")).count().where(F.col("count") > rows_per_task)
+    # There is at most one such turbine for each ``rows_per_task`` requests.
+    hot = F.broadcast(asked.select("_hot", F.ceil(F.col("count") / rows_per_task).cast("int").alias("_parts")))
+    last = F.coalesce("_parts", F.lit(1)) - 1
+    copies = online.join(hot, F.col("_k") == F.col("_hot"), "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), last))).drop("_hot", "_parts")
+    dealt = requests.join(hot, F.col(KEY) == F.col("_hot"), "left")
+    dealt = dealt.withColumn("_part", F.when(F.col("_parts").isNull(), 0).otherwise(F.pmod(F.xxhash64("request_id"), "_parts")))
+    return dealt.join(copies, (F.col(KEY) == F.col("_k")) & (F.col("_part") == F.col("_copy")), how)
+
+
+def features_by_reference(requests: DataFrame, online: DataFrame, refs: list[str]) -> DataFrame:
+    """Each request with just the features that ``refs`` name, in their order (see ``online_lookup``)."""
+    return online_lookup(requests, online, refs).drop("feature_timestamp")
+
+
 def online_lookup(requests: DataFrame, online: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Each request with its turbine's online features; unknown or null keys give nulls.
 
@@ -149,14 +171,13 @@ def online_lookup(requests: DataFrame, online: DataFrame, features: list[str] |
     """
     features = TURBINE_FEATURES.resolve(features) if features else FEATURES
     right = online.select(F.col(KEY).alias("_k"), F.col(EVENT_TIME).alias("feature_timestamp"), *features)
-    joined = requests.join(right, requests[KEY] == right["_k"], "left")
-    return joined.select("request_id", requests[KEY].alias(KEY), "feature_timestamp", *features)
+    return meet(requests.select("request_id", KEY), right, "left").select("request_id", KEY, "feature_timestamp", *features)
 
 
 def missing_entities(requests: DataFrame, online: DataFrame, probe: str = "Rotor_Speed_RPM") -> DataFrame:
     """Requests whose turbine has no usable online row: null key, unknown, or null ``probe``."""
     usable = online.where(F.col(probe).isNotNull()).select(F.col(KEY).alias("_k"))
-    return requests.join(usable, requests[KEY] == usable["_k"], "left_anti").select("request_id", KEY)
+    return meet(requests.select("request_id", KEY), usable, "left_anti").select("request_id", KEY)
 
 
 def online_expiry(online: DataFrame, as_of: datetime, ttl: timedelta = timedelta(days=30)) -> DataFrame:
@@ -232,6 +253,11 @@ SELECT Turbine_ID, "timestamp", created_timestamp, {_F13} FROM (
 WHERE rn = 1 AND created_timestamp > TIMESTAMPTZ '2024-05-09 02:00:00+00' - INTERVAL 30 DAY
 """
 
+FEATURES_BY_REFERENCE_SQL = f"""
+SELECT r.request_id, r.Turbine_ID, o.Rotor_Speed_RPM, o.Power_Output_kW, o.Thermal_Stress, o.Vibration_Level_mmps
+FROM entity_requests r LEFT JOIN ({ONLINE_STORE_REFRESH_SQL}) o ON r.Turbine_ID = o.Turbine_ID
+"""
+
 STORE_PROFILE_SQL = """
 SELECT min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
   count(DISTINCT Turbine_ID) AS turbines, list_sort(list(DISTINCT Turbine_ID)) AS turbine_ids, count(*) AS row_count

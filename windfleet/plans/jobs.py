@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windfleet.operators import evaluation as E
-from windfleet.operators.events import encode_events, filter_entities, select_sensors
+from windfleet.operators.events import encode_events, filter_entities, repair_rejects, select_sensors
 from windfleet.operators.kpi import health_kpi, raw_file_kpi, telemetry_overview, turbine_kpi
 from windfleet.operators.model import BoostingParams, MaintenanceModel, score_with_labels, train_classifier
 from windfleet.operators.ordering import interleave_entities
@@ -110,6 +110,23 @@ def replay_events(labelled: DataFrame, landing: str, ids=(1, 2), up_to: int | No
     return publish_events(encoded_replay(labelled, ids), landing, up_to=up_to)
 
 
+def recover_rejects(rejects: DataFrame, table: TelemetryTable) -> DataFrame:
+    """Append the rejects that can be repaired to the table, and return those that stay rejected.
+
+    A message that is in the table already is not appended again, so the job can be repeated,
+    also after a failure at any point.
+    """
+    repaired = repair_rejects(rejects)
+    ends = repaired.agg(F.min("seq").alias("first"), F.max("seq").alias("last")).first()
+    if ends.first is None:
+        return rejects
+    landed = table.scan(view=None).where(F.col("seq").between(ends.first, ends.last)).select("seq")
+    new = repaired.join(landed, "seq", "left_anti").select(*repaired.columns)
+    if not new.isEmpty():
+        table.append(new)
+    return rejects.join(repaired.select(F.col("seq").alias("event_id")), "event_id", "left_anti").select(*rejects.columns)
+
+
 @dataclass
 class LakehouseCheck:
     summary: DataFrame

@@ -16,6 +16,7 @@ from windfleet.functions.features import SERVING, TRAINING, add_features, featur
 from windfleet.operators import decisions as DEC
 from windfleet.operators import evaluation as E
 from windfleet.operators import kpi, latest, store
+from windfleet.operators.alerts import alert_episodes as _alerts
 from windfleet.operators.asof import point_in_time_join as _pit
 from windfleet.operators.boosting import SoftmaxBoosting, SoftmaxModel, boosting_params_from
 from windfleet.operators.diagnosis import diagnose_entities as _diagnose
@@ -31,6 +32,7 @@ from windfleet.operators.events import select_sensors as _select
 from windfleet.operators.model import BoostingParams, score_with_labels
 from windfleet.operators.ordering import interleave_entities as _interleave
 from windfleet.operators.readings import validate_readings as _validate_readings
+from windfleet.operators.skew import training_serving_skew as _skew
 from windfleet.plans import jobs
 from windfleet.schema import DERIVED, FEATURES, KEY, LABEL, TELEMETRY_COLUMNS
 from windfleet.session import fresh_dir, path_exists
@@ -50,6 +52,9 @@ REFRESH_WINDOWS = [
     (datetime(2024, 2, 16, 12), datetime(2024, 2, 18)),
 ]
 REFRESH_AS_OF = datetime(2024, 5, 9, 2)
+ASKED_FEATURES = [
+    f"turbine_features:{f}" for f in ("Rotor_Speed_RPM", "Power_Output_kW", "Thermal_Stress", "Vibration_Level_mmps")
+]
 # Micro-batch bound used when these jobs drain a whole landed table.
 STREAM_BATCH = 20000
 STREAM_FILE_ROWS = 5000
@@ -86,6 +91,10 @@ def probability_breakdown(spark, data_dir):
     return DEC.probability_breakdown(table(spark, data_dir, "score_log"))
 
 
+def alert_episodes(spark, data_dir):
+    return _alerts(table(spark, data_dir, "score_log"))
+
+
 # ---------------------------------------------------------------- manual readings and diagnoses
 
 
@@ -168,6 +177,11 @@ def feature_matrix(spark, data_dir):
     return t.select("row_seq", "split", feature_array(FEATURES).alias("features"), F.col(LABEL).alias("label"))
 
 
+def training_serving_skew(spark, data_dir):
+    train = table(spark, data_dir, "labelled_readings").where(F.col("split") == "train")
+    return _skew(add_features(train, TRAINING), table(spark, data_dir, "feature_history"))
+
+
 def label_distribution(spark, data_dir):
     lr = table(spark, data_dir, "labelled_readings")
     return E.label_distribution(lr.where(F.col("split") == "train"))
@@ -188,6 +202,15 @@ def decode_rejects_summary(spark, data_dir):
     return _rejects_summary(table(spark, data_dir, "wire_events"))
 
 
+def recover_rejects(spark, data_dir):
+    """The recovered messages; those that stay rejected are written to the shared folder."""
+    quarantine = deliver(spark, "quarantine", rejects=_rejects(table(spark, data_dir, "wire_events")))
+    t = TelemetryTable.fresh(spark, fresh_dir(spark, "lakehouse"))
+    left = jobs.recover_rejects(spark.read.parquet(f"{quarantine}/rejects"), t)
+    deliver(spark, "quarantine", rejects=left)
+    return t.scan(view=None)
+
+
 def _test_readings(spark, data_dir) -> DataFrame:
     return table(spark, data_dir, "labelled_readings").where(F.col("split") == "test")
 
@@ -412,6 +435,12 @@ def online_store_refresh(spark, data_dir):
     return online.rows()
 
 
+def features_by_reference(spark, data_dir):
+    """The features named below, for every request, from the refreshed online store."""
+    online = online_store_refresh(spark, data_dir)
+    return store.features_by_reference(table(spark, data_dir, "entity_requests"), online, ASKED_FEATURES)
+
+
 def store_profile(spark, data_dir):
     return store.store_profile(table(spark, data_dir, "feature_history"))
 
@@ -429,7 +458,7 @@ def trained_model(spark: SparkSession, data_dir: str, params: BoostingParams = B
     if path is None or not path_exists(spark, path):
         path = fresh_dir(spark, "model")
         train = table(spark, data_dir, "labelled_readings").where(F.col("split") == "train")
-        SoftmaxBoosting(boosting_params_from(params), work_dir=path).fit(train).save(path)
+        SoftmaxBoosting(boosting_params_from(params)).fit(train).save(path)
         _MODELS[key] = path
     return SoftmaxModel.load(spark, path)
 
