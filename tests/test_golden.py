@@ -209,6 +209,9 @@ def test_validate_readings_cases(spark):
         (8, body(valid).replace("18.5", '"n/a"')),
         (9, body(valid).replace("Rotor_Speed_RPM", "rotor_speed_rpm")),
         (10, body(valid)[:40]),
+        (14, body(valid) + '],[{"a":1}'),
+        (15, body(valid) + "] {}"),
+        (16, body(valid) + ',"x":{"a":1}'),
         (11, None),
         (12, "[1, 2]"),
     ]
@@ -222,7 +225,7 @@ def test_validate_readings_cases(spark):
     assert got[7].valid and got[7].Rotor_Speed_RPM == 18.5
     assert got[8].violations == ["Rotor_Speed_RPM"]
     assert got[9].violations == ["Rotor_Speed_RPM"]
-    for rid in (10, 11, 12):
+    for rid in (10, 11, 12, 14, 15, 16):
         assert got[rid].violations == ["body"] and not got[rid].valid
 
 

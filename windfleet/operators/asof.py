@@ -19,7 +19,22 @@ from pyspark.sql import functions as F
 
 from windfleet.schema import CREATED_TIME, EVENT_TIME, FEATURES, KEY
 
-DEFAULT_BUCKET = timedelta(days=7)
+WEEK = timedelta(days=7)
+ROWS_PER_SLICE = 5_000_000
+
+
+def slice_width(requests: DataFrame, history: DataFrame, request_time: str, most: int = ROWS_PER_SLICE) -> timedelta:
+    """A week, or as much less as leaves no turbine with more than ``most`` rows in a slice of time."""
+    times = history.select(KEY, F.col(EVENT_TIME).alias("t")).union(requests.select(KEY, F.col(request_time).alias("t")))
+    width = int(WEEK.total_seconds())
+    if history.count() + requests.count() > most:
+        slices = times.where(F.col(KEY).isNotNull())
+        while width > 1:
+            busiest = slices.groupBy(KEY, F.floor(F.unix_seconds("t") / width)).count().agg(F.max("count")).first()[0] or 0
+            if busiest <= most:
+                break
+            width = max(1, width // -(-busiest // most))
+    return timedelta(seconds=width)
 
 
 def point_in_time_join(
@@ -28,11 +43,14 @@ def point_in_time_join(
     request_time: str = "requested_at",
     ttl: timedelta = timedelta(days=730),
     features: list[str] | None = None,
-    bucket: timedelta = DEFAULT_BUCKET,
+    bucket: timedelta | None = None,
 ) -> DataFrame:
-    """Requests with their as-of feature row (``feature_timestamp``, ``created_timestamp``, features)."""
+    """Requests with their as-of feature row (``feature_timestamp``, ``created_timestamp``, features).
+
+    ``bucket`` is the width of the slices of time; by default it follows from the busiest turbine.
+    """
     features = features or FEATURES
-    width = int(bucket.total_seconds())
+    width = int((bucket or slice_width(requests, history, request_time)).total_seconds())
 
     def bucket_of(c: str):
         return F.floor(F.unix_micros(F.col(c)) / F.lit(width * 1_000_000))
@@ -81,7 +99,7 @@ def point_in_time_join(
     matched = in_slice.join(carry, ["_k", "_b"], "left").select(
         "_rid", "_k", "_t", F.coalesce("_m", "_carry").alias("_match")
     )
-    alive = F.col("_match.feature_timestamp") >= F.col("_t") - F.make_dt_interval(F.lit(int(ttl.days)))
+    alive = F.col("_match.feature_timestamp") >= F.col("_t") - F.make_dt_interval(secs=F.lit(ttl.total_seconds()).cast("decimal(18, 6)"))
     resolved = matched.withColumn("_match", F.when(alive, F.col("_match")))
     return resolved.select(
         F.col("_rid").alias("request_id"),

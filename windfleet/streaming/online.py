@@ -6,13 +6,16 @@ Its state is one row per turbine; ``max_by`` merges map-side before the shuffle,
 hot turbine costs one state update per partition and batch.
 
 Each micro-batch's changed rows are written to a changelog folder keyed by batch id
-(an overwrite, so a replayed batch rewrites the same files). The online view is the
-newest changelog row per turbine.
+(an overwrite, so a replayed batch rewrites the same files). Every few batches they are merged
+into a base version. The online view is the newest row per turbine in the base and the changes
+since, so reading it costs the same however long the stream has run.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ from windfleet.operators.diagnosis import Scorer, decide_scores, stand_in_scorer
 from windfleet.operators.events import decode_events
 from windfleet.operators.latest import event_rank, present
 from windfleet.schema import EVENT_TIME, FEATURES, KEY
-from windfleet.session import path_exists
+from windfleet.session import complete_folders, path_exists, remove_folder
 
 
 def latest_values(readings: DataFrame, values: list[str] | None = None) -> DataFrame:
@@ -45,14 +48,43 @@ def decoded_feature_stream(wire_stream: DataFrame) -> DataFrame:
 
 
 class Changelog:
-    """A keyed table kept as per-batch change files; the current view is the newest row per key."""
+    """A keyed table kept as change files of batches, merged every ``merge_every`` batches.
 
-    def __init__(self, spark: SparkSession, root: str, key: str = KEY):
-        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+    A merged version counts once its write job has completed. Batches that are written again
+    after a restart, though merged before, change nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str = KEY, merge_every: int = 20):
+        self.spark, self.root, self.key, self.merge_every = spark, root.rstrip("/"), key, merge_every
+        self._written: dict[str, int] = {}
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         stamped = changes.withColumn("written_at", F.current_timestamp())
         stamped.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        self._written[f"{self.root}/batch_id={batch_id}"] = batch_id
+        if batch_id - self._merged_up_to() >= self.merge_every:
+            self.merge(batch_id)
+
+    def _bases(self) -> list[str]:
+        return complete_folders(self.spark, f"{self.root}/_merged")
+
+    def _merged_up_to(self) -> int:
+        bases = self._bases()
+        return int(bases[-1].split("-")[1]) if bases else -1
+
+    def merge(self, batch_id: int) -> None:
+        """Write the current view as the base for batches after ``batch_id``.
+
+        Then what this object wrote for the base before that goes: readers of the last base and
+        its changes may still be at work.
+        """
+        last = self._merged_up_to()
+        path = f"{self.root}/_merged/upto-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        self.current().write.parquet(path)
+        self._written[path] = batch_id
+        for old in [path for path, upto in self._written.items() if upto < last or "batch_id=" in path and upto <= last]:
+            remove_folder(self.spark, old)
+            del self._written[old]
 
     def write_with_retries(self, changes: DataFrame, batch_id: int, attempts: int = 4, wait_s: float = 0.5) -> None:
         """``write``, tried again after a failure with doubled waits; the last failure is raised."""
@@ -71,7 +103,18 @@ class Changelog:
     def current(self) -> DataFrame | None:
         if not path_exists(self.spark, self.root):
             return None
-        log = self.spark.read.parquet(self.root).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        merged, bases = self._merged_up_to(), self._bases()
+        changes = [(int(name.removeprefix("batch_id=")), name) for name in complete_folders(self.spark, self.root)]
+        later = [f"{self.root}/{name}" for batch_id, name in changes if batch_id > merged]
+        parts = []
+        if later:
+            log = self.spark.read.option("basePath", self.root).parquet(*later)
+            parts.append(log.withColumn("batch_id", F.col("batch_id").cast("bigint")))
+        if bases:
+            parts.append(self.spark.read.parquet(f"{self.root}/_merged/{bases[-1]}").withColumn("batch_id", F.lit(merged).cast("bigint")))
+        if not parts:
+            return None
+        log = reduce(DataFrame.unionByName, parts)
         cols = [c for c in log.columns if c not in (self.key, "batch_id")]
         best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id"))
         return log.groupBy(self.key).agg(best.alias("_r")).select(self.key, *[F.col(f"_r.{c}").alias(c) for c in cols])
