@@ -141,20 +141,33 @@ def test_language_model_counts_are_exact(spark, monkeypatch, resolution):
     monkeypatch.setattr(ngram_model, "RESOLUTION", resolution)
     texts = [None, "", "A b"] + [f"the old house number{i % 9} stands by the road{i}" for i in range(300)]
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "doc_id long, text string, score double")
-    model, counts = ngram_model.fit_pairs(docs.where("doc_id % 10 > 0"))
-    got = {r.doc_id: r for r in ngram_model.score_texts(docs, model, counts).collect()}
+    monkeypatch.setattr(ngram_model, "FILTER_KEYS", 500)  # the filter takes several parts
+    model, *counts = ngram_model.fit_pairs(docs.where("doc_id % 10 > 0"))
+    got = {r.doc_id: r for r in ngram_model.score_texts(docs, model, *counts).collect()}
     tokens = {i: [*re.findall("[^\x20\x09-\x0d]+", (t or "").lower()), None] for i, t in enumerate(texts)}
     seen = Counter(w for i, own in tokens.items() if i % 10 for w in own)
     pairs = Counter(pair for i, own in tokens.items() if i % 10 for pair in zip([None, *own], own))
-    followers = Counter(v for v, _ in pairs)
+    scarce = [n for n in seen.values() if n < model.least]
+    mean = sum(scarce) / max(1, len(scarce))
+
+    new = (sum(pairs.values()) - sum(n - 1 for n in pairs.values()) + 1) / (sum(pairs.values()) + 1)
+
+    def counted(word):
+        return seen[word] if seen[word] >= model.least else mean
+
+    def held_count(pair):  # rounded down to a power of the step
+        return 2 * 2 ** (math.floor(2 * math.log2(pairs[pair] / 2) + 1e-9) / 2) if pairs[pair] > 1 else 0
+
     whole = sum(seen.values()) + 0.1 * (len(seen) + 1)
     for i, own in tokens.items():
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(w in seen for w in own), sum(seen.values()))
         assert math.isclose(got[i].word_score, sum(math.log10((seen[w] + 0.1) / whole) for w in own), rel_tol=1e-9)
-        terms = [(max(pairs[v, w] - 1, 0), followers[v], (seen[w] + 0.1) / whole, seen[v]) for v, w in zip([None, *own], own)]
-        want = sum(math.log10((again + rest * share) / n if n else share) for again, rest, share, n in terms)
-        assert math.isclose(got[i].score, want, rel_tol=1e-9)  # rare pairs and pairs of rare words count too
+        want = 0.0
+        for v, w in zip([None, *own], own):
+            seen_after = min(held_count((v, w)) / max(counted(v), 2), 1)
+            want += math.log10((1 - new) * seen_after + new * (counted(w) + 0.1) / whole)
+        assert math.isclose(got[i].score, want, rel_tol=1e-9)
     held = [i for i in got if i % 10 == 0]
     assert sum(got[i].score for i in held) > sum(got[i].word_score for i in held)
-    model, counts = ngram_model.fit_pairs(docs.where("false"))
-    assert ngram_model.score_texts(docs, model, counts).where("n_known = 0").count() == len(texts)
+    model, *counts = ngram_model.fit_pairs(docs.where("false"))
+    assert ngram_model.score_texts(docs, model, *counts).where("n_known = 0").count() == len(texts)

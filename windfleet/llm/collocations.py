@@ -57,9 +57,9 @@ class KeyFilter:
         return self.bits[keys >> np.uint64(24) & np.uint64(len(self.bits) - 1)] & mask == mask
 
     @classmethod
-    def of(cls, keys: DataFrame) -> "KeyFilter":
+    def of(cls, keys: DataFrame, count: int | None = None) -> "KeyFilter":
         """The filter of a column ``key``; it has a word for four keys, up to its bounded size."""
-        size = int(np.clip(keys.count() // 4, 1 << 10, 1 << MOST_FILTER_WORDS))
+        size = int(np.clip((keys.count() if count is None else count) // 4, 1 << 10, 1 << MOST_FILTER_WORDS))
         bits = np.zeros(1 << (size - 1).bit_length(), dtype=np.uint64)
         mask = F.lit(0).cast("long")
         for shift in (0, 6, 12, 18):

@@ -103,8 +103,7 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability, under a model of nine tenths of the documents."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    model, counts = fit_pairs(docs.where(_fold(10) != 0))
-    scored = score_texts(docs, model, counts)
+    scored = score_texts(docs, *fit_pairs(docs.where(_fold(10) != 0)))
     return scored.select(
         "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", F.col("word_score").alias("base_score"), "score"
     )
