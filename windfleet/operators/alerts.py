@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from windfleet.functions import decision as D
 from windfleet.operators.decisions import CUMULATED_RISK_SQL, DECISION_CASCADE_SQL
+from windfleet.operators.kpi import present_reading
 from windfleet.schema import KEY
 
 
@@ -68,6 +69,25 @@ def alert_episodes(scores: DataFrame, slice_hours: int = 24, t: D.Thresholds = D
     )
 
 
+def maintenance_worklist(scores: DataFrame, telemetry: DataFrame, t: D.Thresholds = D.DEFAULT_THRESHOLDS) -> DataFrame:
+    """The turbines whose alert is still open, most urgent first, with their mean power.
+
+    Decisions are those of the turbine's last valid diagnosis in ``scores``. Turbines without
+    readings in ``telemetry`` stay on the list. Only the list itself, one short row per turbine,
+    is numbered in one task.
+    """
+    d = D.decide(F.col("prob_normal"), F.col("prob_suggested"), F.col("prob_urgent"), t)
+    shown = ["predicted_label", "rule_id", "cumulated_risk_pct"]
+    valid = scores.where(F.col(KEY).isNotNull() & F.col("scored_at").isNotNull() & d["error"].isNull())
+    last = valid.groupBy(KEY).agg(F.max(F.struct("scored_at", "score_id", *[d[c].alias(c) for c in shown])).alias("last"))
+    alerts = alert_episodes(scores, t=t).where("ended_at is null").select(KEY, F.col("started_at").alias("alert_since"))
+    power = telemetry.groupBy(KEY).agg(F.avg(present_reading("Power_Output_kW")).alias("avg_power_kw"))
+    listed = alerts.join(last, KEY).join(power, KEY, "left")
+    rows = listed.select(KEY, "alert_since", "last.score_id", *[f"last.{c}" for c in shown], "avg_power_kw")
+    urgency = Window.orderBy(F.desc("predicted_label"), F.desc("cumulated_risk_pct"), "alert_since", KEY)
+    return rows.select(F.row_number().over(urgency).alias("position"), "*")
+
+
 # Reference SQL (DuckDB, over score_log).
 ALERT_EPISODES_SQL = f"""
 WITH s AS (
@@ -82,3 +102,16 @@ SELECT Turbine_ID, first(score_id ORDER BY scored_at, score_id) AS first_score_i
   count(*) AS diagnoses, max(label) AS worst_label, max(risk) AS peak_risk_pct
 FROM s WHERE label > 0 GROUP BY Turbine_ID, run
 """
+
+# Reference SQL (DuckDB, over score_log and telemetry).
+MAINTENANCE_WORKLIST_SQL = f"""
+WITH d AS (
+  SELECT l.Turbine_ID, l.score_id, d.predicted_label, d.rule_id, r.cumulated_risk_pct
+  FROM score_log l JOIN ({DECISION_CASCADE_SQL}) d USING (score_id) JOIN ({CUMULATED_RISK_SQL}) r USING (score_id)
+  WHERE l.Turbine_ID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY l.Turbine_ID ORDER BY l.scored_at DESC, l.score_id DESC) = 1),
+p AS (SELECT Turbine_ID, avg(Power_Output_kW) AS avg_power_kw FROM telemetry WHERE NOT isnan(Power_Output_kW) GROUP BY Turbine_ID)
+SELECT row_number() OVER (ORDER BY predicted_label DESC, cumulated_risk_pct DESC, started_at, Turbine_ID) AS position,
+  Turbine_ID, started_at AS alert_since, score_id, predicted_label, rule_id, cumulated_risk_pct, avg_power_kw
+FROM ({ALERT_EPISODES_SQL}) e JOIN d USING (Turbine_ID) LEFT JOIN p USING (Turbine_ID) WHERE ended_at IS NULL
+"""

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from windfleet.functions.features import SERVING, TRAINING, add_features, feature_array
 from windfleet.operators import decisions as DEC
 from windfleet.operators import evaluation as E
-from windfleet.operators import kpi, latest, store
+from windfleet.operators import kpi, latest, model_decisions, store
 from windfleet.operators.alerts import alert_episodes as _alerts
+from windfleet.operators.alerts import maintenance_worklist as _worklist
 from windfleet.operators.asof import point_in_time_join as _pit
 from windfleet.operators.boosting import SoftmaxBoosting, SoftmaxModel, boosting_params_from
 from windfleet.operators.diagnosis import diagnose_entities as _diagnose
@@ -95,6 +96,10 @@ def alert_episodes(spark, data_dir):
     return _alerts(table(spark, data_dir, "score_log"))
 
 
+def maintenance_worklist(spark, data_dir):
+    return _worklist(table(spark, data_dir, "score_log"), table(spark, data_dir, "telemetry"))
+
+
 # ---------------------------------------------------------------- manual readings and diagnoses
 
 
@@ -162,6 +167,10 @@ def power_curve_performance(spark, data_dir):
     return kpi.power_curve_performance(table(spark, data_dir, "telemetry"))
 
 
+def yaw_loss_estimate(spark, data_dir):
+    return kpi.yaw_loss_estimate(table(spark, data_dir, "telemetry"))
+
+
 def features_serving(spark, data_dir):
     t = add_features(table(spark, data_dir, "telemetry"), SERVING)
     return t.select("seq", KEY, "timestamp", *DERIVED)
@@ -448,17 +457,18 @@ def store_profile(spark, data_dir):
 # ---------------------------------------------------------------- model
 
 
-_MODELS: dict[tuple[str, str], str] = {}
+_MODELS: dict[tuple, str] = {}
 
 
 def trained_model(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()) -> SoftmaxModel:
-    """The training job's saved model for ``data_dir``; trained on first use in this session."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """The training job's saved model for ``data_dir``; trained on first use in this session, and when its readings change."""
+    readings = table(spark, data_dir, "labelled_readings")
+    version = readings.agg(F.max("_metadata.file_modification_time"), F.count("*")).first()
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), *version)
     path = _MODELS.get(key)
     if path is None or not path_exists(spark, path):
         path = fresh_dir(spark, "model")
-        train = table(spark, data_dir, "labelled_readings").where(F.col("split") == "train")
-        SoftmaxBoosting(boosting_params_from(params)).fit(train).save(path)
+        SoftmaxBoosting(boosting_params_from(params)).fit(readings.where(F.col("split") == "train")).save(path)
         _MODELS[key] = path
     return SoftmaxModel.load(spark, path)
 
@@ -504,6 +514,24 @@ def model_roundtrip(spark, data_dir):
     return score_with_labels(again, _test_readings(spark, data_dir)).drop("predicted_label")
 
 
+def _scored_test(spark, data_dir) -> DataFrame:
+    return trained_model(spark, data_dir).scorer()(_test_readings(spark, data_dir))
+
+
+def decision_backtest(spark, data_dir):
+    return model_decisions.decision_backtest(_scored_test(spark, data_dir))
+
+
+def threshold_sweep(spark, data_dir):
+    return model_decisions.threshold_sweep(_scored_test(spark, data_dir))
+
+
+def risk_history(spark, data_dir):
+    """Copies of a reading (equal ``seq``) count once; readings without turbine or time are left out."""
+    readings = table(spark, data_dir, "telemetry").where(F.col(KEY).isNotNull() & F.col("timestamp").isNotNull())
+    return model_decisions.risk_history(trained_model(spark, data_dir).scorer()(readings.dropDuplicates(["seq"])))
+
+
 def feature_importance(spark, data_dir):
     return jobs.feature_importance_table(spark, trained_model(spark, data_dir))
 
