@@ -136,6 +136,27 @@ def test_license_notices_of_near_neighbours_get_their_own_name(spark):
     assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
 
 
+def test_license_versions_and_terms_are_not_mixed_up(spark):
+    texts = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "CC-BY-NC-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.": "CC-BY-NC-ND-3.0",
+        "Text: CC BY-NC-SA 4.0, photos by others": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "This work is licensed under CC BY 3.0": "CC-BY-3.0",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License"
+        " version 2 as published by the Free Software Foundation.": "GPL-2.0",
+        "Licensed under the Apache License, Version 7.5": None,
+        "This work is licensed under a Creative Commons Attribution 9.0 International License.": None,
+    }
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, name in enumerate(texts.values()) if name]
+    assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 @pytest.mark.parametrize("resolution", [1 << 20, 64])
 def test_language_model_counts_are_exact(spark, monkeypatch, resolution):
     monkeypatch.setattr(ngram_model, "RESOLUTION", resolution)

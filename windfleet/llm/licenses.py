@@ -4,6 +4,9 @@ Texts and templates are normalised to lower-case words of letters and digits. A
 matches a template if twice the word pairs they share is at least ``least`` times the pairs
 of both. That bounds the size of a passage that can match, and the pairs it must share, so
 most templates are ruled out for most places before any passage is compared.
+
+Many notices differ in a version or a single term only. A passage that lacks one of a
+template's version numbers or terms is therefore no match, however alike the rest is.
 """
 
 from __future__ import annotations
@@ -20,6 +23,17 @@ from windfleet.llm.words import chunks, scramble, words
 from windfleet.session import ship_package
 
 GNU = [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+# Words that tell one licence of a family from the next, as version numbers do.
+TERMS = {"sa", "nc", "nd", "sharealike", "noncommercial", "noderivatives", "noderivs", "lesser", "library", "affero"}
 BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
     " following conditions are met"
@@ -40,7 +54,7 @@ NOTICES = [
         " documentation files, to deal in the Software without restriction, including without limitation the rights to"
         " use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    *((f"Apache-{version}", f"Licensed under the Apache License, Version {version}.") for version in ("1.0", "1.1", "2.0")),
     (
         "Apache-2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance"
@@ -60,6 +74,14 @@ NOTICES = [
         )
         for name, kind, version in GNU
     ),
+    *(
+        (
+            name,
+            f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General"
+            f" Public License version {version} as published by the Free Software Foundation.",
+        )
+        for name, kind, version in GNU
+    ),
     *(
         (name, f"GNU {kind}GENERAL PUBLIC LICENSE Version {version}, {day} Copyright (C) {day[-4:]} Free Software Foundation, Inc.")
         for (name, kind, version), day in zip(GNU, ("June 1991", "29 June 2007", "February 1999", "29 June 2007", "19 November 2007"), strict=True)
@@ -84,10 +106,18 @@ NOTICES = [
     ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *(
+        (f"CC-{code}-{version}", notice)
+        for code, title in CREATIVE_COMMONS.items()
+        for version, edition in CREATIVE_COMMONS_VERSIONS.items()
+        for notice in (
+            f"CC {code} {version}",
+            f"Licensed under CC {code} {version}.",
+            # Before version 4.0 the term was NoDerivs.
+            f"This work is licensed under a Creative Commons {title if version == '4.0' else title.replace('Derivatives', 'Derivs')}"
+            f" {version} {edition} License.",
+        )
+    ),
 ]
 
 _PLAIN = np.full(256, 32, dtype=np.uint8)
@@ -103,6 +133,12 @@ def _word_pairs(raw: np.ndarray, bounds: np.ndarray):
     return pairs, np.where(text[:-1] == text[1:], text[:-1], -1), w
 
 
+def _telling(text: bytes, w) -> set[int]:
+    """Hashes of the version numbers and terms in a template; longer numbers are years."""
+    plain = [text[a:b].decode().lower() for a, b in zip(w.begin, w.end, strict=True)]
+    return {h for word, h in zip(plain, w.hashes.tolist(), strict=True) if word in TERMS or word.isdigit() and len(word) < 3}
+
+
 def _passages(at: np.ndarray, pair: np.ndarray, template: Counter, least: float) -> Iterator[tuple[float, int, int]]:
     """Matching passages, best first, without overlaps: (Dice coefficient, first pair, last pair).
 
@@ -110,6 +146,8 @@ def _passages(at: np.ndarray, pair: np.ndarray, template: Counter, least: float)
     """
     size = sum(template.values())
     longest, needed = size * (2 - least) / least, size * least / (2 - least)
+    if len(at) < needed:
+        return
     near = np.searchsorted(at, at + longest) - np.arange(len(at))
     found = []
     for i in np.flatnonzero(near >= needed):
@@ -142,9 +180,10 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = NOTICES, l
     known = []
     for name, text in templates:
         data = text.encode()
-        pairs, _, _ = _word_pairs(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
-        known.append((name, Counter(pairs.tolist())))
-    every = np.unique(np.array([pair for _, own in known for pair in own], dtype=np.uint64))
+        pairs, _, w = _word_pairs(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+        known.append((name, Counter(pairs.tolist()), _telling(data, w)))
+    every = np.unique(np.array([pair for _, own, _ in known for pair in own], dtype=np.uint64))
+    holds = [np.isin(every, np.array(list(own), dtype=np.uint64)) for _, own, _ in known]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,9 +197,11 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = NOTICES, l
                 for hit in np.split(hits, np.flatnonzero(np.diff(text[hits])) + 1) if len(hits) else []:
                     i, own = int(text[hit[0]]), pairs[hit]
                     matches = []
-                    for name, template in known:
-                        mine = np.array([p in template for p in own.tolist()])
+                    for (name, template, telling), held in zip(known, holds, strict=True):
+                        mine = held[place[hit]]
                         for dice, a, b in _passages(hit[mine], own[mine].tolist(), template, least):
+                            if not telling.issubset(w.hashes[a : b + 2].tolist()):
+                                continue
                             shared = round(dice * (template.total() + b - a + 1) / 2)
                             matches.append((-shared, -dice, a, b, name))
                     taken: list[tuple[int, int]] = []
