@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from windfleet.operators.events import decode_events, decode_rejects
 from windfleet.sources.landing import publish, read_landed, wire_stream
 from windfleet.sources.tables import TelemetryTable
 from windfleet.streaming import ingest as ING
+from windfleet.streaming import means as MEANS
 from windfleet.streaming import online as ONL
 
 
@@ -102,3 +104,20 @@ def test_stream_diagnosis_one_row_per_turbine(spark, wire, landing):
     d = ONL.current_diagnoses(spark, f"{root}/out")
     assert d.count() == d.select("turbine_id").distinct().count() > 0
     assert d.where(F.col("error").isNull() & F.col("rule_id").isNull()).count() == 0
+
+
+def test_ten_minute_means_count_late_and_repeated_messages_once(spark, wire):
+    path, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="means-")
+    # Half of the messages land, then the others together with some that are delivered again.
+    late = F.pmod(F.xxhash64("event_id"), F.lit(2)) == 0
+    for part in (wire.where(~late), wire.where(late | (F.col("event_id") % 10 == 0))):
+        publish(part, path, "event_id", rows_per_file=700)
+        stream = wire_stream(spark, path, batch_size=700, rows_per_file=700)
+        MEANS.start_window_means(stream, root, f"{root}/cp", merge_every=2, trigger={"availableNow": True}).awaitTermination()
+    found = MEANS.window_means(spark, root).toPandas().set_index(["Turbine_ID", "window_start"]).sort_index()
+    rows = decode_events(wire).dropDuplicates(["seq"]).toPandas()
+    groups = rows.groupby(["Turbine_ID", rows.timestamp.dt.floor("10min").rename("window_start")])
+    expected = groups[MEANS.SENSORS].mean()
+    assert found.index.equals(expected.index) and (found.readings == groups.size()).all()
+    assert np.allclose(found[MEANS.SENSORS], expected, rtol=1e-9, equal_nan=True)
+    assert len(os.listdir(f"{root}/sums/_merged")) > 1

@@ -43,6 +43,7 @@ from windfleet.sources.landing import publish, wire_stream
 from windfleet.sources.online_store import OnlineStore
 from windfleet.sources.tables import TelemetryTable
 from windfleet.streaming import ingest as ING
+from windfleet.streaming import means
 from windfleet.streaming import online as ONL
 
 RUN_TIME = datetime(2024, 6, 1)
@@ -380,6 +381,13 @@ def stream_diagnosis(spark, data_dir):
     return ONL.current_diagnoses(spark, f"{root}/out")
 
 
+def stream_ten_minute_means(spark, data_dir):
+    landing = _landed_wire(spark, data_dir)
+    root = fresh_dir(spark, "means")
+    means.start_window_means(_stream(spark, landing), root, f"{root}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return means.window_means(spark, root)
+
+
 # ---------------------------------------------------------------- feature store
 
 

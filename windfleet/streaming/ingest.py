@@ -35,6 +35,30 @@ class BatchLimitReached(RuntimeError):
     """Raised once the requested number of batches is committed, to stop the query."""
 
 
+@dataclass
+class Deliveries:
+    """The ids of the messages taken in so far, in folders by offset range and batch."""
+
+    path: str
+
+    def first(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row per message of the batch that no earlier batch took in."""
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(["event_id"])
+        ranges = [r.offset_range for r in batch.select(_offset_range().alias("offset_range")).distinct().collect()]
+        folders = [f"{self.path}/offset_range={r}" for r in ranges]
+        folders = [f for f in folders if path_exists(spark, f)]
+        if not folders:
+            return new
+        landed = spark.read.schema("event_id bigint, batch_id bigint").option("basePath", self.path).parquet(*folders)
+        return new.join(landed.where(F.col("batch_id") != batch_id).select("event_id"), "event_id", "left_anti").select(batch.columns)
+
+    def record(self, messages: DataFrame, batch_id: int) -> None:
+        """Note the batch's messages as taken in; a second attempt replaces the first."""
+        ids = messages.select("event_id", _offset_range().alias("offset_range"), F.lit(batch_id).alias("batch_id"))
+        ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("offset_range", "batch_id").parquet(self.path)
+
+
 @dataclass
 class IngestBatch:
     """The per-micro-batch work of ingestion (``foreachBatch`` callable)."""
@@ -53,7 +77,8 @@ class IngestBatch:
         spark = batch.sparkSession
         if path_exists(spark, self._marker("committed", batch_id)):
             return
-        parsed = parse_wire(self._first_deliveries(batch, batch_id)).persist()
+        deliveries = Deliveries(f"{self.state_path}/ids")
+        parsed = parse_wire(deliveries.first(batch, batch_id)).persist()
         try:
             good = decoded_rows(parsed, strict=self.strict)
             rows = good.count()
@@ -64,8 +89,7 @@ class IngestBatch:
                 good = self._without_landed(good)
             touch(spark, self._marker("pending", batch_id))
             self.table.append(good, rows=rows)
-            ids = parsed.select("event_id", _offset_range().alias("offset_range"), F.lit(batch_id).alias("batch_id"))
-            ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("offset_range", "batch_id").parquet(self._ids)
+            deliveries.record(parsed, batch_id)
             touch(spark, self._marker("committed", batch_id))
         finally:
             parsed.unpersist()
@@ -73,22 +97,6 @@ class IngestBatch:
         if self.max_batches and self._seen >= self.max_batches:
             raise BatchLimitReached(f"stopped after batch {batch_id}")
 
-    @property
-    def _ids(self) -> str:
-        return f"{self.state_path}/ids"
-
-    def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One row per message of the batch that no earlier batch landed."""
-        spark = batch.sparkSession
-        new = batch.dropDuplicates(["event_id"])
-        ranges = [r.offset_range for r in batch.select(_offset_range().alias("offset_range")).distinct().collect()]
-        folders = [f"{self._ids}/offset_range={r}" for r in ranges]
-        folders = [f for f in folders if path_exists(spark, f)]
-        if not folders:
-            return new
-        landed = spark.read.schema("event_id bigint, batch_id bigint").option("basePath", self._ids).parquet(*folders)
-        return new.join(landed.where(F.col("batch_id") != batch_id).select("event_id"), "event_id", "left_anti").select(batch.columns)
-
     def _without_landed(self, good: DataFrame) -> DataFrame:
         bounds = good.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
         if bounds.lo is None:

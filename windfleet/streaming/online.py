@@ -115,6 +115,10 @@ class Changelog:
         if not parts:
             return None
         log = reduce(DataFrame.unionByName, parts)
+        return self.combined(log)
+
+    def combined(self, log: DataFrame) -> DataFrame:
+        """One row per key from all of its changes: the one of the newest batch."""
         cols = [c for c in log.columns if c not in (self.key, "batch_id")]
         best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id"))
         return log.groupBy(self.key).agg(best.alias("_r")).select(self.key, *[F.col(f"_r.{c}").alias(c) for c in cols])
