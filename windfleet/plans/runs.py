@@ -44,6 +44,7 @@ from windfleet.sources.online_store import OnlineStore
 from windfleet.sources.tables import TelemetryTable
 from windfleet.streaming import ingest as ING
 from windfleet.streaming import means
+from windfleet.streaming.history import FeatureHistory
 from windfleet.streaming import online as ONL
 
 RUN_TIME = datetime(2024, 6, 1)
@@ -413,6 +414,16 @@ def prepare_offline_store(spark, data_dir):
     return history
 
 
+def history_from_telemetry(spark, data_dir, runs: int = 4):
+    """The history after as many runs, each finding a further part of the telemetry arrived."""
+    telemetry = table(spark, data_dir, "telemetry")
+    history = FeatureHistory(spark, fresh_dir(spark, "feature-history"))
+    first, last = telemetry.agg(F.min("seq"), F.max("seq")).first()
+    for run in range(1, runs + 1) if last is not None else []:
+        history.take(telemetry.where(F.col("seq") <= first + (last - first) * run // runs))
+    return history.rows()
+
+
 def feature_view(spark, data_dir):
     history = table(spark, data_dir, "feature_history")
     store.TURBINE_FEATURES.check(history)

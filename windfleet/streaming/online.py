@@ -101,21 +101,26 @@ class Changelog:
             changes.unpersist()
 
     def current(self) -> DataFrame | None:
+        log = self.log()
+        return None if log is None else self.combined(log)
+
+    def batches(self) -> list[int]:
+        """The batches whose changes are kept in folders of their own."""
+        return [int(name.removeprefix("batch_id=")) for name in complete_folders(self.spark, self.root)]
+
+    def log(self) -> DataFrame | None:
+        """The last merged version and all changes since, each row with its ``batch_id``."""
         if not path_exists(self.spark, self.root):
             return None
         merged, bases = self._merged_up_to(), self._bases()
-        changes = [(int(name.removeprefix("batch_id=")), name) for name in complete_folders(self.spark, self.root)]
-        later = [f"{self.root}/{name}" for batch_id, name in changes if batch_id > merged]
+        later = [f"{self.root}/batch_id={batch_id}" for batch_id in self.batches() if batch_id > merged]
         parts = []
         if later:
             log = self.spark.read.option("basePath", self.root).parquet(*later)
             parts.append(log.withColumn("batch_id", F.col("batch_id").cast("bigint")))
         if bases:
             parts.append(self.spark.read.parquet(f"{self.root}/_merged/{bases[-1]}").withColumn("batch_id", F.lit(merged).cast("bigint")))
-        if not parts:
-            return None
-        log = reduce(DataFrame.unionByName, parts)
-        return self.combined(log)
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def combined(self, log: DataFrame) -> DataFrame:
         """One row per key from all of its changes: the one of the newest batch."""
