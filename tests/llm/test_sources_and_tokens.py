@@ -43,7 +43,7 @@ def test_schedule_stays_within_one_block_of_the_given_weights(spark):
 
 def test_mix_keeps_every_row_and_its_columns(spark):
     rows = [(i, "x" * (i % 50), None if i % 7 == 0 else "big" if i % 3 else "small", "own") for i in range(400)] + [(1, "x", "big", "own")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_slot string").withColumnRenamed("mix_slot", "slot")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_slot string").withColumnRenamed("mix_slot", "_origin")
     mixed = mix_sources(docs, block_chars=200, period=20)
     assert mixed.select(docs.columns).exceptAll(docs).count() == 0 and mixed.count() == 401
     assert mixed.where("mix_slot is null").count() == 0

@@ -80,27 +80,25 @@ def mix_sources(
     computed in runs of ``period`` blocks, which does not change them.
     """
     docs = docs.drop("mix_block", "mix_slot", "mix_place")
+    # Columns of this function's own start with more underscores than any of the input's.
+    mark = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in docs.columns))
+    origin, part, size, order, start = (mark + name for name in ("origin", "part", "size", "order", "start"))
     volume = F.coalesce(F.length(F.col("text").cast("string")), F.lit(0)).cast("long") + 1
-    rows = (
-        docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"), volume.alias("_volume"))
-        .withColumn("_order", F.xxhash64("doc_id", "_volume"))
-        .withColumn("_slice", F.pmod("_order", F.lit(SLICES)))
-    )
-    totals = stored(rows.groupBy("_source", "_slice").agg(F.sum("_volume").alias("total")), "volumes")
-    before = F.sum("total").over(Window.partitionBy("_source").orderBy("_slice")) - F.col("total")
-    slices = totals.select("_source", "_slice", before.alias("_before"))
-    inside = F.sum("_volume").over(Window.partitionBy("_source", "_slice").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0))
-    placed = rows.withColumn("_inside", inside - F.col("_volume")).join(slices, ["_source", "_slice"])
-    placed = placed.withColumn("mix_place", F.col("_before") + F.col("_inside"))
+    rows = docs.select("*", F.coalesce(F.col("source").cast("string"), F.lit("")).alias(origin), volume.alias(size))
+    rows = rows.withColumn(order, F.xxhash64("doc_id", size)).withColumn(part, F.pmod(order, F.lit(SLICES)))
+    totals = stored(rows.groupBy(origin, part).agg(F.sum(size).alias("total")), "volumes")
+    before = F.sum("total").over(Window.partitionBy(origin).orderBy(part)) - F.col("total")
+    inside = F.sum(size).over(Window.partitionBy(origin, part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    placed = rows.withColumn("mix_place", inside - F.col(size)).join(totals.select(origin, part, before.alias(start)), [origin, part])
+    placed = placed.withColumn("mix_place", F.col(start) + F.col("mix_place"))
     placed = placed.withColumn("mix_block", F.floor(F.col("mix_place") / block_chars) + 1)
 
     if weights is None:
-        weights = totals.groupBy(F.col("_source").alias("source")).agg(F.pow(F.sum("total"), F.lit(flatten)).alias("weight"))
+        weights = totals.groupBy(F.col(origin).alias("source")).agg(F.pow(F.sum("total"), F.lit(flatten)).alias("weight"))
     else:
         weights = weights.select(F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.col("weight").cast("double"))
-    blocks = totals.groupBy(F.col("_source").alias("source")).agg(F.ceil(F.sum("total") / block_chars).alias("blocks"))
+    blocks = totals.groupBy(F.col(origin).alias("source")).agg(F.ceil(F.sum("total") / block_chars).alias("blocks"))
     slots = stored(schedule(weights, blocks, period), "schedule").select(
-        F.col("source").alias("_source"), F.col("block").alias("mix_block"), F.col("slot").alias("mix_slot")
+        F.col("source").alias(origin), F.col("block").alias("mix_block"), F.col("slot").alias("mix_slot")
     )
-    mixed = placed.join(slots, ["_source", "mix_block"], "left")
-    return mixed.select("row.*", "mix_block", "mix_slot", "mix_place")
+    return placed.join(slots, [origin, "mix_block"], "left").select(*docs.columns, "mix_block", "mix_slot", "mix_place")
