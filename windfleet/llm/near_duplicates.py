@@ -7,12 +7,14 @@ linked documents, directly or through others, form one component.
 1. One pass over the texts makes a set's digest and its MinHash signature. The signature
    needs two permutations only: one scatters the shingles over a ring of 2**32 places, the
    other ranks the places, and coordinate k ranks them after a shift of k places.
-2. Documents with equal sets act as one. Equal bands of coordinates put sets into buckets,
-   and sets that share buckets, directly or through others, form a candidate cluster.
-3. Full sets are compared inside clusters, in blocks of bounded size. A cluster of many
-   blocks is first linked within each block; then only the sets outside its largest
-   component are compared with all its blocks. Sets already connected are not compared
-   again, and a block returns one row per set, never its pairs.
+2. Documents with equal sets act as one. Equal bands of coordinates put sets into buckets, and
+   sets that share a bucket are candidates. A bucket's leader is its smallest set.
+3. A set's full shingles are compared first with those of the sets that have the same smallest
+   leader, in blocks of bounded size. Anchors, a few sets of the group that each of its blocks
+   holds, connect the blocks. This links nearly all near copies at the cost of one copy of each set.
+4. What is left are buckets whose sets are neither connected nor compared yet. In each, the
+   sets outside its largest component are compared with all its sets, again in blocks. A block
+   returns one row per set, never its pairs.
 
 Bands have as many rows as keep the chance that two linked sets share no bucket below
 ``MISSED``: 8 at 85 %, 6 at 80 %.
@@ -26,7 +28,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windfleet.llm.tables import connected_components, stored
@@ -36,6 +38,8 @@ from windfleet.session import ship_package
 SHINGLE_WORDS = 5
 BANDS, MOST_ROWS, MISSED = 40, 8, 6e-6
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 2_000_000
+ANCHORS = 8
+COPIES_PER_TASK = 100_000
 PRINT_SCHEMA = "doc_id long, n_shingles long, digest binary, bands array<long>"
 
 _SCATTER = 0x9E3779B1  # odd: multiplying by it permutes the ring, and turns a shift by k into k * _SCATTER
@@ -102,11 +106,11 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("node").slice(rows.start, len(sets)),
-                    batch.column("cluster").slice(rows.start, len(sets)),
+                    batch.column("leader").slice(rows.start, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([s.tobytes() for s in sets], pa.binary()),
                 ],
-                names=["node", "cluster", "n", "shingles"],
+                names=["node", "leader", "n", "shingles"],
             )
 
 
@@ -149,35 +153,53 @@ def _compare(blocks: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return blocks.groupBy(*keys).applyInArrow(block, "a long, b long").where("a <> b")
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links whose components are those of all pairs of linked sets in each candidate cluster."""
-    parts = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES))
-    sizes = sets.groupBy("cluster").agg(parts.alias("parts"))
-    dealt = sets.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    links = stored(_compare(dealt, ["cluster", "part"], percent), "links")
-    large = dealt.where("parts > 1")
-    if sizes.where("parts > 1").isEmpty():
-        return links
+def _blocks() -> Column:
+    """How many blocks of bounded size the sets of a group fill."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES))
 
-    found = large.select("node", "cluster", "n").join(connected_components(links), "node", "left")
-    found = stored(found.withColumn("component", F.coalesce("component", "node")), "labels")
-    main = (
-        found.groupBy("cluster", "component")
-        .count()
-        .groupBy("cluster")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    )
-    apart = found.join(main, "cluster").where("component <> main")
-    others = apart.groupBy("cluster").agg(parts.alias("other_parts"))
-    pairs = large.join(others, "cluster")
-    every = pairs.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_parts") - 1)))
-    lone = pairs.join(apart.select("node"), "node", "left_semi")
-    lone = lone.withColumn("other", F.pmod(F.xxhash64("node", F.lit(1)), "other_parts")).withColumn(
-        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+
+def _each(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
+def _links(sets: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Links whose components are those of all linked sets that share a bucket.
+
+    ``sets(node, leader, n, shingles)`` has each set with its smallest leader, and
+    ``shared(node, key)`` the buckets with more than one set.
+    """
+    anchors = F.array_distinct(F.array("leader", *(F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(ANCHORS))))
+    groups = stored(sets.groupBy("leader").agg(_blocks().alias("parts"), anchors.alias("anchors")), "groups")
+    part = F.pmod(F.xxhash64("node"), "parts").alias("part")
+    dealt = sets.join(groups, "leader").select("leader", part, "node", "shingles")
+    anchored = groups.where("parts > 1").select("leader", "parts", F.explode("anchors").alias("node"))
+    anchored = anchored.join(sets.select("node", "shingles"), "node").select("leader", _each("parts").alias("part"), "node", "shingles")
+    links = stored(_compare(dealt.union(anchored), ["leader", "part"], percent), "links")
+
+    blocks = sets.select("node", "leader", "n").join(groups, "leader").groupBy("node").agg(F.min(F.struct("leader", part)).alias("block"), F.max("n").alias("n"))
+    found = blocks.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = stored(shared.join(found, "node"), "members")
+    open_buckets = members.groupBy("key").agg(
+        F.struct(F.count("*"), F.bit_xor(F.xxhash64("node")), F.bit_xor(F.xxhash64("node", F.lit(1)))).alias("same"),
+        _blocks().alias("parts"),
+        (F.min("component") < F.max("component")).alias("apart"),
+        (F.min("block") < F.max("block")).alias("unseen"),
     )
-    columns = ["cluster", "part", "other", "node", "shingles"]
-    blocks = every.select(columns).union(lone.select(columns))
-    return links.union(_compare(blocks, ["cluster", "part", "other"], percent))
+    # Buckets of the same sets need one comparison.
+    open_buckets = open_buckets.where("apart and unseen").groupBy("same").agg(F.min(F.struct("key", "parts")).alias("first"))
+    left = stored(members.join(open_buckets.select("first.*"), "key").select("key", "parts", "node", "component", "n"), "left")
+    if left.isEmpty():
+        return links
+
+    sizes = left.groupBy("key", "component").count()
+    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    apart = left.join(main, "key").where("component <> main")
+    others = apart.groupBy("key").agg(_blocks().alias("others"))
+    other = F.pmod(F.xxhash64("node", F.lit(1)), "others")
+    rows = left.join(others, "key").select("key", part, _each("others").alias("other"), "node")
+    lone = apart.join(others, "key").select("key", _each("parts").alias("part"), other.alias("other"), "node")
+    pairs = rows.union(lone).distinct().join(sets.select("node", "shingles"), "node")
+    return links.union(_compare(pairs, ["key", "part", "other"], percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -192,21 +214,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     prints = stored(docs.mapInArrow(partial(_prints, band=band_rows(percent)), PRINT_SCHEMA), "prints")
     named = prints.where("doc_id is not null and n_shingles > 0")
-    nodes = named.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    holders = named.join(nodes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi")
-    members = holders.select(F.col("doc_id").alias("node"), F.explode("bands").alias("key"))
-    buckets = members.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    led = members.join(buckets.where("leader < last"), "key").groupBy("node").agg(F.collect_set("leader").alias("leaders"))
-    # A set ties itself and its other leaders to the first of them; most sets of a cluster have the same ones.
-    tied = F.explode(F.array_append("leaders", F.col("node")))
-    shared = led.select(tied.alias("a"), F.array_min("leaders").alias("b")).where("a <> b").distinct()
-    clusters = connected_components(shared).select("node", F.col("component").alias("cluster"))
-
-    texts = docs.join(clusters, docs["doc_id"] == clusters["node"]).select("node", "cluster", "text")
-    sets = stored(texts.mapInArrow(_full_sets, "node long, cluster long, n long, shingles binary"), "sets")
-    components = connected_components(_links(sets, percent))
-    found = nodes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("found"))
-    result = prints.select("doc_id", "n_shingles", "digest").join(found, "digest", "left")
+    parts = F.ceil(F.count("*") / COPIES_PER_TASK)
+    nodes = stored(named.groupBy("digest").agg(F.min("doc_id").alias("node"), parts.alias("parts")), "nodes")
+    holders = named.join(nodes.select("digest", F.col("node").alias("doc_id")), ["digest", "doc_id"], "left_semi")
+    members = holders.select(F.col("doc_id").alias("node"), F.explode("bands").alias("key")).distinct()
+    buckets = members.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
+    shared = stored(members.join(buckets.select("key", "leader"), "key"), "buckets")
+    leaders = shared.groupBy("node").agg(F.min("leader").alias("leader"))
+
+    texts = docs.join(leaders, docs["doc_id"] == leaders["node"]).select("node", "leader", "text")
+    sets = stored(texts.mapInArrow(_full_sets, "node long, leader long, n long, shingles binary"), "sets")
+    components = connected_components(_links(sets, shared.select("node", "key"), percent))
+    found = nodes.join(components, "node", "left").select("digest", "parts", F.coalesce("component", "node").alias("found"))
+    # The rows of a set with many copies are dealt to several tasks; there are few such sets, one in COPIES_PER_TASK rows at most.
+    hot = F.broadcast(nodes.where("parts > 1").select("digest", "parts"))
+    salt = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
+    rows = prints.join(hot, "digest", "left").select("doc_id", "n_shingles", "digest", salt.alias("salt"))
+    result = rows.join(found.select("digest", "found", _each("parts").alias("salt")), ["digest", "salt"], "left")
     own = F.when(F.col("n_shingles") > 0, F.coalesce("found", "doc_id")).otherwise(F.col("doc_id"))
     own = F.when(F.col("doc_id").isNotNull(), own)
     return result.select(
