@@ -1,5 +1,6 @@
 """Exact and near duplicates against brute force over small texts made up for the test."""
 
+import random
 import re
 from collections import defaultdict
 from hashlib import sha256
@@ -68,6 +69,25 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
     assert all(r.kept == (i == want[i]) for i, r in got.items())
 
 
+def test_near_copies_linked_only_through_others_and_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_SETS", 3)
+    monkeypatch.setattr(near, "ANCHORS", 1)
+    monkeypatch.setattr(near, "COPIES_PER_TASK", 2)
+    dice = random.Random(4)
+    texts = [_base(8, 120)]
+    while len(texts) < 60:  # each text changes one word of an earlier one, or two words, which is too much for a link
+        text = list(dice.choice(texts))
+        for _ in range(dice.choice([1, 1, 1, 2])):
+            text[dice.randrange(5, 115)] = f"changed{len(texts)}"
+        texts.append(text)
+    ids = dice.sample(range(1000), 66)
+    rows = [(i, " ".join(t)) for i, t in zip(ids, texts + texts[:6], strict=True)]
+    want = _components(rows)
+    assert 3 < len(set(want.values())) < 40
+    got = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_pipeline_drops_near_copies_from_80_percent(spark):
     text = _base(7, 104)  # 100 runs of five words
     rows = [(1, " ".join(text)), (2, " ".join(text[:45] + ["other"] + text[46:] + [f"more{i}" for i in range(12)]))]

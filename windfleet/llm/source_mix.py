@@ -77,7 +77,8 @@ def mix_sources(
     replacing columns of these names; sorting by slot and place gives the mix. Where a
     source ends, its later slots stay empty or go to others that are due. A null source
     counts as the source '', and a text's volume is its characters and one more. Slots are
-    computed in runs of ``period`` blocks, which does not change them.
+    computed in runs of ``period`` blocks, which does not change them. One task computes the
+    whole schedule, some 10,000 blocks a second; give a corpus of many terabytes larger blocks.
     """
     docs = docs.drop("mix_block", "mix_slot", "mix_place")
     # Columns of this function's own start with more underscores than any of the input's.
