@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from windfleet.functions.features import SERVING, add_features
 from windfleet.operators.events import decode_events, decode_rejects
+from windfleet.plans import runs
 from windfleet.sources.landing import publish, read_landed, wire_stream
 from windfleet.sources.tables import TelemetryTable
 from windfleet.streaming import ingest as ING
@@ -121,3 +122,11 @@ def test_ten_minute_means_count_late_and_repeated_messages_once(spark, wire):
     assert found.index.equals(expected.index) and (found.readings == groups.size()).all()
     assert np.allclose(found[MEANS.SENSORS], expected, rtol=1e-9, equal_nan=True)
     assert len(os.listdir(f"{root}/sums/_merged")) > 1
+
+
+def test_a_long_backlog_is_taken_in_few_batches(spark, odd_dir, wire, monkeypatch):
+    monkeypatch.setattr(runs, "STREAM_BATCH", (100, 10**6))
+    monkeypatch.setattr(runs, "STREAM_FILE_ROWS", 100)
+    got = runs.stream_ingest_metrics(spark, odd_dir).orderBy("batch_number").collect()
+    assert 3 <= len(got) <= 6
+    assert got[-1].total_rows == decode_events(wire).select("seq").distinct().count()
