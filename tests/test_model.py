@@ -1,6 +1,7 @@
 """Models: valid probabilities, exact reload, profile checks, and quality on held-out rows."""
 
 import os
+import pickle
 import tempfile
 
 import pytest
@@ -111,6 +112,18 @@ def test_blocks_do_not_change_the_softmax_model(labelled):
     assert whole.loss_history == pytest.approx(split.loss_history)
 
 
+def test_only_splits_reach_the_driver(labelled, monkeypatch):
+    sizes, grow = [], SoftmaxBoosting._grow
+
+    def measured(self, trees, found, *rest):
+        sizes.append(len(pickle.dumps(found)))
+        return grow(self, trees, found, *rest)
+
+    monkeypatch.setattr(SoftmaxBoosting, "_grow", measured)
+    SoftmaxBoosting(SoftmaxParams(rounds=2, depth=3), rows_per_task=700).fit(labelled.where("split = 'train'"))
+    assert len(sizes) == 6 and max(sizes) < 10_000
+
+
 def test_trained_model_of_the_jobs(spark, sf001, labelled):
     """The model that the jobs register: 300 rounds, its quality, importance and reload."""
     test = labelled.where("split = 'test'")
