@@ -4,11 +4,12 @@ import os
 import pickle
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from windfleet.functions.features import SERVING, TRAINING, add_features
-from windfleet.operators.boosting import SoftmaxBoosting, SoftmaxParams
+from windfleet.operators.boosting import STEP, Block, SoftmaxBoosting, SoftmaxParams
 from windfleet.operators.evaluation import balanced_weights, classification_report, confusion_matrix
 from windfleet.operators.model import BoostingParams, MaintenanceModel, score_with_labels, train_classifier
 from windfleet.plans import runs
@@ -112,6 +113,18 @@ def test_blocks_do_not_change_the_softmax_model(labelled):
     assert whole.loss_history == pytest.approx(split.loss_history)
 
 
+def test_blocks_are_as_many_as_cores_until_these_are_full():
+    boosting = SoftmaxBoosting(rows_per_task=100, most_rows_per_task=1000)
+    assert [boosting._tasks(rows, cores=12) for rows in (0, 250, 5000, 12_000, 40_000)] == [1, 3, 12, 12, 40]
+
+
+def test_heavy_weights_keep_whole_sums():
+    rows = np.arange(4)
+    bins = np.zeros((13, 4), dtype=np.uint16)
+    drawn = Block(rows, rows % 3, np.full(4, 1e6), bins, np.zeros((4, 3))).drawn(0, SoftmaxParams(row_sample=1.0))
+    assert drawn.sums[0, 0].sum() == np.rint(np.array([-2, 1, 1, -2]) / 3 * 1e6 / STEP).sum()
+
+
 def test_only_splits_reach_the_driver(labelled, monkeypatch):
     sizes, grow = [], SoftmaxBoosting._grow
 
