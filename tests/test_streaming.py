@@ -130,3 +130,22 @@ def test_a_long_backlog_is_taken_in_few_batches(spark, odd_dir, wire, monkeypatc
     got = runs.stream_ingest_metrics(spark, odd_dir).orderBy("batch_number").collect()
     assert 3 <= len(got) <= 6
     assert got[-1].total_rows == decode_events(wire).select("seq").distinct().count()
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """A session whose shuffles have far more partitions than it has cores."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "40")
+    yield max(8, spark.sparkContext.defaultParallelism)
+    left = spark.conf.get(name)
+    spark.conf.set(name, before)
+    assert left == "40"
+
+
+def test_ingest_notes_ids_in_one_file_a_range(spark, landing, many_partitions):
+    root = tempfile.mkdtemp(prefix="ingest-")
+    _ingest(spark, landing, root, trigger={"availableNow": True})
+    noted = [f for _, _, files in os.walk(f"{root}/state/ids") for f in [[x for x in files if x.endswith(".parquet")]] if f]
+    assert noted and all(len(files) == 1 for files in noted)

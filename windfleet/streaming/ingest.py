@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windfleet.operators.events import decoded_rows, parse_wire, rejected_rows
-from windfleet.session import list_files, path_exists, touch
+from windfleet.session import list_files, path_exists, stream_settings, touch
 from windfleet.sources.tables import TelemetryTable
 
 OFFSETS_PER_RANGE = 1_000_000
@@ -56,6 +56,7 @@ class Deliveries:
     def record(self, messages: DataFrame, batch_id: int) -> None:
         """Note the batch's messages as taken in; a second attempt replaces the first."""
         ids = messages.select("event_id", _offset_range().alias("offset_range"), F.lit(batch_id).alias("batch_id"))
+        ids = ids.repartition("offset_range")  # one file for each range, which holds few ids
         ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("offset_range", "batch_id").parquet(self.path)
 
 
@@ -124,7 +125,8 @@ def start_ingest(
     sink = IngestBatch(table, rejects_path, state_path, strict=strict, max_batches=max_batches)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "0.5 seconds"}))
-    return writer.start()
+    with stream_settings(stream.sparkSession):
+        return writer.start()
 
 
 def run_until_done(query: StreamingQuery) -> bool:
