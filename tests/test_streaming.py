@@ -149,3 +149,9 @@ def test_ingest_notes_ids_in_one_file_a_range(spark, landing, many_partitions):
     _ingest(spark, landing, root, trigger={"availableNow": True})
     noted = [f for _, _, files in os.walk(f"{root}/state/ids") for f in [[x for x in files if x.endswith(".parquet")]] if f]
     assert noted and all(len(files) == 1 for files in noted)
+
+
+def test_online_state_has_a_partition_for_each_core(spark, landing, many_partitions):
+    root = tempfile.mkdtemp(prefix="online-")
+    ONL.start_online_upsert(wire_stream(spark, landing, 10**6, 700), f"{root}/store", f"{root}/cp", trigger={"availableNow": True}).awaitTermination()
+    assert len([d for d in os.listdir(f"{root}/cp/state/0") if d.isdigit()]) == many_partitions

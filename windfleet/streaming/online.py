@@ -26,7 +26,7 @@ from windfleet.operators.diagnosis import Scorer, decide_scores, stand_in_scorer
 from windfleet.operators.events import decode_events
 from windfleet.operators.latest import event_rank, present
 from windfleet.schema import EVENT_TIME, FEATURES, KEY
-from windfleet.session import complete_folders, path_exists, remove_folder
+from windfleet.session import complete_folders, path_exists, remove_folder, stream_settings
 
 
 def latest_values(readings: DataFrame, values: list[str] | None = None) -> DataFrame:
@@ -136,13 +136,14 @@ def start_online_upsert(
     spark = wire_stream.sparkSession
     store = Changelog(spark, store_root)
     state = latest_values(decoded_feature_stream(wire_stream))
-    return (
+    writer = (
         state.writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: store.write_with_retries(df, bid))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "0.5 seconds"}))
-        .start()
     )
+    with stream_settings(spark):
+        return writer.start()
 
 
 def online_rows(spark: SparkSession, store_root: str) -> DataFrame:
@@ -179,13 +180,13 @@ def start_stream_diagnosis(
     log = Changelog(spark, out_root, key="turbine_id")
     state = latest_values(decoded_feature_stream(wire_stream))
     live = diagnose_latest(state, scorer)
-    return (
+    writer = (
         live.writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: log.write_with_retries(df, bid))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "0.5 seconds"}))
-        .start()
     )
+    return writer.start()
 
 
 def current_diagnoses(spark: SparkSession, out_root: str) -> DataFrame:
