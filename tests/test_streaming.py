@@ -155,3 +155,9 @@ def test_online_state_has_a_partition_for_each_core(spark, landing, many_partiti
     root = tempfile.mkdtemp(prefix="online-")
     ONL.start_online_upsert(wire_stream(spark, landing, 10**6, 700), f"{root}/store", f"{root}/cp", trigger={"availableNow": True}).awaitTermination()
     assert len([d for d in os.listdir(f"{root}/cp/state/0") if d.isdigit()]) == many_partitions
+
+
+def test_diagnosis_state_has_a_partition_for_each_core(spark, landing, many_partitions):
+    root = tempfile.mkdtemp(prefix="diag-")
+    ONL.start_stream_diagnosis(wire_stream(spark, landing, 10**6, 700), f"{root}/out", f"{root}/cp", trigger={"availableNow": True}).awaitTermination()
+    assert len([d for d in os.listdir(f"{root}/cp/state/0") if d.isdigit()]) == many_partitions
