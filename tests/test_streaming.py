@@ -161,3 +161,9 @@ def test_diagnosis_state_has_a_partition_for_each_core(spark, landing, many_part
     root = tempfile.mkdtemp(prefix="diag-")
     ONL.start_stream_diagnosis(wire_stream(spark, landing, 10**6, 700), f"{root}/out", f"{root}/cp", trigger={"availableNow": True}).awaitTermination()
     assert len([d for d in os.listdir(f"{root}/cp/state/0") if d.isdigit()]) == many_partitions
+
+
+def test_means_write_no_more_files_than_cores(spark, landing, many_partitions):
+    root = tempfile.mkdtemp(prefix="means-")
+    MEANS.start_window_means(wire_stream(spark, landing, 10**6, 700), root, f"{root}/cp", trigger={"availableNow": True}).awaitTermination()
+    assert 0 < len([f for f in os.listdir(f"{root}/sums/batch_id=0") if f.endswith(".parquet")]) <= many_partitions

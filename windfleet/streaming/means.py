@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windfleet.operators.events import decode_events
 from windfleet.schema import EVENT_TIME, KEY, SENSORS
+from windfleet.session import stream_settings
 from windfleet.streaming.ingest import Deliveries
 from windfleet.streaming.online import Changelog
 
@@ -51,7 +52,8 @@ def start_window_means(
             new.unpersist()
 
     writer = wire_stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "0.5 seconds"})).start()
+    with stream_settings(wire_stream.sparkSession):
+        return writer.trigger(**(trigger or {"processingTime": "0.5 seconds"})).start()
 
 
 def window_means(spark: SparkSession, root: str) -> DataFrame:
