@@ -167,3 +167,11 @@ def test_means_write_no_more_files_than_cores(spark, landing, many_partitions):
     root = tempfile.mkdtemp(prefix="means-")
     MEANS.start_window_means(wire_stream(spark, landing, 10**6, 700), root, f"{root}/cp", trigger={"availableNow": True}).awaitTermination()
     assert 0 < len([f for f in os.listdir(f"{root}/sums/batch_id=0") if f.endswith(".parquet")]) <= many_partitions
+
+
+def test_part_filled_files_add_no_batch(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(runs, "STREAM_BATCH", (100, 10**6))
+    monkeypatch.setattr(runs, "STREAM_FILE_ROWS", 10)
+    landed = runs._landed_wire(spark, odd_dir)
+    files = len([f for f in os.listdir(landed.path) if f.endswith(".parquet")])
+    assert -(-files // (landed.batch_size // landed.rows_per_file)) == runs.STREAM_BATCHES
