@@ -113,6 +113,24 @@ def test_blocks_do_not_change_the_softmax_model(labelled):
     assert whole.loss_history == pytest.approx(split.loss_history)
 
 
+def test_more_rounds_take_no_more_jobs(spark, labelled, monkeypatch):
+    train, jobs, models = labelled.where("split = 'train'"), [], []
+
+    def fit(rounds):
+        group = f"rounds-{len(models)}"
+        spark.sparkContext.setJobGroup(group, "fit")
+        models.append(SoftmaxBoosting(SoftmaxParams(rounds=rounds, depth=4, max_bins=16), rows_per_task=600).fit(train))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+
+    fit(1)
+    fit(5)
+    assert jobs[0] == jobs[1]
+    monkeypatch.setattr(SoftmaxBoosting, "_fits_at_once", lambda self, blocks: False)
+    fit(5)
+    assert models[1].to_json() == models[2].to_json() and models[1].loss_history == pytest.approx(models[2].loss_history)
+
+
 def test_blocks_are_as_many_as_cores_until_these_are_full():
     boosting = SoftmaxBoosting(rows_per_task=100, most_rows_per_task=1000)
     assert [boosting._tasks(rows, cores=12) for rows in (0, 250, 5000, 12_000, 40_000)] == [1, 3, 12, 12, 40]
