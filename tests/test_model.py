@@ -13,7 +13,7 @@ from windfleet.operators.boosting import STEP, Block, SoftmaxBoosting, SoftmaxPa
 from windfleet.operators.evaluation import balanced_weights, classification_report, confusion_matrix
 from windfleet.operators.model import BoostingParams, MaintenanceModel, score_with_labels, train_classifier
 from windfleet.plans import runs
-from windfleet.plans.jobs import feature_importance_table
+from windfleet.plans.jobs import feature_importance_table, train_and_evaluate
 
 FEW = BoostingParams(rounds=8, depth=4)
 
@@ -79,6 +79,12 @@ def test_scores_ignore_partitioning(labelled, model):
     assert a == b
 
 
+def test_reports_read_scores_made_once(labelled, model):
+    done = train_and_evaluate(labelled, model=model)
+    assert done.predictions.inputFiles() and done.predictions.count() == labelled.where("split = 'test'").count()
+    assert set(done.predictions.inputFiles()) == set(done.accuracy.inputFiles()) == set(done.confusion.inputFiles())
+
+
 def test_feature_importance_table(spark, model):
     imp = feature_importance_table(spark, model).collect()
     assert len(imp) == 13 and [r.rank for r in imp] == list(range(1, 14))
