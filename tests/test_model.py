@@ -79,6 +79,11 @@ def test_scores_ignore_partitioning(labelled, model):
     assert a == b
 
 
+def test_readings_of_one_file_are_scored_by_all_cores(spark, labelled, model):
+    scored = score_with_labels(model, labelled.where("split = 'test'").coalesce(1))
+    assert scored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_reports_read_scores_made_once(labelled, model):
     done = train_and_evaluate(labelled, model=model)
     assert done.predictions.inputFiles() and done.predictions.count() == labelled.where("split = 'test'").count()
