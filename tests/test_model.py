@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from windfleet.functions.features import SERVING, TRAINING, add_features
-from windfleet.operators.boosting import STEP, Block, SoftmaxBoosting, SoftmaxParams
+from windfleet.operators.boosting import STEP, Block, SoftmaxBoosting, SoftmaxParams, Tree
 from windfleet.operators.evaluation import balanced_weights, classification_report, confusion_matrix
 from windfleet.operators.model import BoostingParams, MaintenanceModel, score_with_labels, train_classifier
 from windfleet.plans import runs
@@ -90,6 +90,20 @@ def test_reports_read_scores_made_once(labelled, model):
     assert set(done.predictions.inputFiles()) == set(done.accuracy.inputFiles()) == set(done.confusion.inputFiles())
 
 
+@pytest.mark.parametrize("depth", [1, 4, 6, 7])
+def test_leaves_by_ruling_out_are_those_reached_from_the_root(depth):
+    rng = np.random.default_rng(depth)
+    bins = rng.integers(0, 17, (13, 500))
+    for share in (0.0, 0.6, 1.0):
+        tree = Tree.empty(depth)
+        for node in range(2**depth - 1):
+            if (node == 0 or tree.feature[(node - 1) // 2] >= 0) and rng.random() < share:
+                tree.feature[node], tree.threshold[node], tree.missing_left[node] = (int(rng.integers(n)) for n in (13, 16, 2))
+        tree.missing_left = [bool(m) for m in tree.missing_left]
+        tree.value = list(rng.normal(size=len(tree.value)))
+        assert (tree.predict(bins, 16, depth) == np.asarray(tree.value)[tree.route(bins, 16, depth)]).all()
+
+
 def test_feature_importance_table(spark, model):
     imp = feature_importance_table(spark, model).collect()
     assert len(imp) == 13 and [r.rank for r in imp] == list(range(1, 14))
